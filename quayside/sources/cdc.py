@@ -124,6 +124,18 @@ def row_key(db: str, table: str, image: Column | None = None) -> Column:
     return parts[0] if len(parts) == 1 else F.concat_ws("_", *parts)
 
 
+def any_row_key() -> Column:
+    """Row key of a change of any table (the table is read from the envelope)."""
+    def k(c):
+        return F.coalesce(F.col("after")[c], F.col("before")[c])
+    shop = F.col("db") == "shop"
+    t = F.col("table_name")
+    return (F.when(shop & (t == "base_dic"), k("dic_code"))
+            .when(shop & (t == "table_process_dim"), k("source_table"))
+            .when(shop & (t == "table_process_dwd"), F.concat_ws("_", k("source_table"), k("sink_table")))
+            .otherwise(k("id")))
+
+
 def read_feed(spark: SparkSession, base: str) -> DataFrame:
     """Both change feeds as one DataFrame with ``db`` and ``table_name`` lifted."""
     frames = [spark.read.schema(ENVELOPE).parquet(f"{base}/{name}.parquet") for name in FEED_TABLES]
@@ -199,6 +211,46 @@ class Feed:
             out = out.where(F.col("is_deleted") == "0")
         return out
 
+    def day_versions(self, db: str, table: str, until_day=None) -> DataFrame:
+        """Row versions that were a day-end state, with their validity in days.
+
+        Each non-delete change is the state at the end of every day from the
+        day of its ``ts_ms`` (UTC+8) up to the day before the next change's
+        day; a change superseded on its own day is never a day-end state. The
+        result has the image columns plus ``row_key``, ``_ts_ms``,
+        ``start_day`` and ``end_day`` (``9999-12-31`` while current). Changes
+        after ``until_day`` are ignored. One window per row key, ordered by
+        ``(ts_ms, msg_offset)``; keys are row ids, so no group is large.
+        """
+        from pyspark.sql import Window
+
+        from quayside.functions.time import OPEN_END, biz_day_of_ms
+        df = self.all.where((F.col("db") == db) & (F.col("table_name") == table))
+        if until_day is not None:
+            df = df.where(F.col("ts_ms") < F.lit(day_end_ms(until_day)))
+        df = df.withColumn("row_key", row_key(db, table))
+        w = Window.partitionBy("row_key").orderBy("ts_ms", "msg_offset")
+        df = (df.withColumn("start_day", biz_day_of_ms(F.col("ts_ms")))
+              .withColumn("_next_day", F.lead(biz_day_of_ms(F.col("ts_ms"))).over(w)))
+        df = df.where((F.col("op") != "d") & (F.col("_next_day").isNull() | (F.col("_next_day") > F.col("start_day"))))
+        end = F.coalesce(F.date_sub(F.col("_next_day"), 1), F.lit(OPEN_END).cast("date"))
+        return df.select("row_key", *[F.col("after")[c].alias(c) for c in columns_of(db, table)],
+                         F.col("ts_ms").alias("_ts_ms"), "start_day", end.alias("end_day"))
+
+    def event_rows(self, db: str, table: str, event_day: Column, first_day, last_day) -> DataFrame:
+        """Rows "of day d" for every d in ``first_day .. last_day`` at once.
+
+        Day d's rows are the keys in d's partition whose event time (the
+        ``event_day`` expression over image columns) falls on d. A key is in d's
+        partition with the version current at the end of d, so the rows are
+        the versions whose validity covers their own event day. ``ds`` is
+        that day.
+        """
+        from quayside.functions.time import parse_day
+        v = self.day_versions(db, table, last_day).withColumn("ds", event_day)
+        return v.where((F.col("ds") >= F.col("start_day")) & (F.col("ds") <= F.col("end_day"))
+                       & F.col("ds").between(F.lit(parse_day(first_day)), F.lit(parse_day(last_day))))
+
     def shop(self, table: str, day=None, **kw) -> DataFrame:
         return self.table("shop", table, day, **kw)
 
