@@ -71,6 +71,12 @@ def iso_utc_to_ts(c) -> Column:
                               F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
 
 
+def flexible_utc_to_ts(c) -> Column:
+    """Carrier time fields: epoch ms digits, or ISO text in UTC."""
+    c = to_col(c)
+    return F.when(c.rlike("^[0-9]+$"), ms_to_ts(c)).otherwise(iso_utc_to_ts(c))
+
+
 def local_text_to_ts(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Business-zone local time text to a timestamp instant (null if unparseable)."""
     return F.try_to_timestamp(F.concat(to_col(c), F.lit("+08:00")), F.lit(fmt + "XXX"))

@@ -87,7 +87,7 @@ TABLE_COLUMNS = {
     ("tms", "express_courier"): "id emp_id org_id working_phone express_type is_deleted",
     ("tms", "express_courier_complex"): "id courier_emp_id complex_id is_deleted",
     ("tms", "line_base_info"): "id name line_no line_level org_id transport_line_type_id start_org_id start_org_name end_org_id end_org_name pair_line_id distance cost estimated_time is_deleted",
-    ("tms", "line_base_shift"): "id line_id start_time driver1_emp_id driver2_emp_id truck_id pair_shift_id is_deleted",
+    ("tms", "line_base_shift"): "id shift_name line_id start_time driver1_emp_id driver2_emp_id truck_id pair_shift_id is_deleted",
     ("tms", "order_cargo"): "id order_id cargo_type volume_length volume_width volume_height weight create_time update_time is_deleted",
     ("tms", "order_info"): "id order_no status collect_type user_id receiver_complex_id receiver_province_id receiver_city_id receiver_district_id receiver_name sender_complex_id sender_province_id sender_city_id sender_district_id sender_name payment_type cargo_num amount estimate_arrive_time distance create_time update_time is_deleted",
     ("tms", "order_org_bound"): "id order_id org_id status inbound_time inbound_emp_id sort_time sorter_emp_id outbound_time outbound_emp_id create_time update_time is_deleted",
@@ -237,6 +237,23 @@ class Feed:
         return df.select("row_key", *[F.col("after")[c].alias(c) for c in columns_of(db, table)],
                          F.col("ts_ms").alias("_ts_ms"), "start_day", end.alias("end_day"))
 
+    def instant_versions(self, db: str, table: str) -> DataFrame:
+        """Every live version of a table with the instants it was current.
+
+        A version is current from its ``ts_ms`` (``valid_from``) until the next
+        change of its key (``valid_to``, exclusive; null while current). Join on
+        key and ``valid_from <= t < valid_to`` to read the table as of instant
+        ``t`` (a lookup join to the dimension's value at that time).
+        """
+        from pyspark.sql import Window
+        df = self.all.where((F.col("db") == db) & (F.col("table_name") == table)) \
+            .withColumn("row_key", row_key(db, table))
+        w = Window.partitionBy("row_key").orderBy("ts_ms", "msg_offset")
+        df = df.withColumn("valid_to", F.lead("ts_ms").over(w))
+        df = df.where((F.col("op") != "d") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("ts_ms"))))
+        return df.select("row_key", *[F.col("after")[c].alias(c) for c in columns_of(db, table)],
+                         F.col("ts_ms").alias("valid_from"), "valid_to")
+
     def event_rows(self, db: str, table: str, event_day: Column, first_day, last_day) -> DataFrame:
         """Rows "of day d" for every d in ``first_day .. last_day`` at once.
 
