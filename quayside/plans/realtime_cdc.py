@@ -407,3 +407,57 @@ def dimension_lookup_from(spark, base):
     synced = dimension_sync(feed)
     rules = feed.shop("table_process_dim").where(F.col("source_table") == "sku_info").select("sink_table")
     return dimension_lookup(synced.join(rules, "sink_table", "left_semi"), sku_lookup_keys(feed))
+
+
+# -- windowed KPIs over the change feed ---------------------------------------------------
+
+def cart_uu_window(feed: Feed, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
+    """Users adding to cart for the first time that day, per 5 s event-time window."""
+    from quayside.operators.arrival import on_time_windows, window_columns
+    adds = cart_adds(feed).withColumn("day", biz_day_of_ms(F.col("ts")))
+    firsts = adds.groupBy("user_id", "day").agg(F.min_by(F.struct("ts", "msg_offset"), F.struct("ts", "msg_offset"))
+                                                .alias("f")).select("user_id", "f.ts", "f.msg_offset")
+    w = on_time_windows(firsts, ["msg_offset"], "ts", size_ms, delay_ms)
+    out = w.groupBy("_stt", "_edt").agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
+    return out.select(*window_columns(), "cart_add_uu_ct")
+
+
+def _at_instant(df: DataFrame, versions: DataFrame, key: Column, at: Column, prefix: str) -> DataFrame:
+    v = versions.select(*[F.col(c).alias(f"{prefix}{c}") for c in versions.columns])
+    cond = ((key == v[f"{prefix}row_key"]) & (at >= v[f"{prefix}valid_from"])
+            & (v[f"{prefix}valid_to"].isNull() | (at < v[f"{prefix}valid_to"])))
+    return df.join(v, cond, "left")
+
+
+def sku_order_window(feed: Feed, size_ms: int = 10_000, delay_ms: int = 0) -> DataFrame:
+    """Four order amounts per SKU and window, with the SKU's dimensions as of the window end."""
+    from quayside.operators.arrival import on_time_windows, window_columns
+    lines = order_detail_fact(feed)
+    offsets = feed.changes("shop", "order_detail").where(F.col("op").isin("r", "c")).groupBy(
+        as_long(F.col("after")["id"]).alias("_line")).agg(F.max("msg_offset").alias("msg_offset"))
+    lines = lines.join(offsets, lines["id"] == offsets["_line"]).drop("_line")
+    w = on_time_windows(lines, ["msg_offset"], "ts", size_ms, delay_ms)
+    zero = F.lit(0).cast("decimal(16,2)")
+    sums = w.groupBy("_stt", "_edt", "sku_id").agg(
+        F.sum(F.coalesce("split_original_amount", zero)).cast("decimal(16,2)").alias("original_amount"),
+        F.sum(F.coalesce("split_activity_amount", zero)).cast("decimal(16,2)").alias("activity_reduce_amount"),
+        F.sum(F.coalesce("split_coupon_amount", zero)).cast("decimal(16,2)").alias("coupon_reduce_amount"),
+        F.sum("split_total_amount").cast("decimal(16,2)").alias("order_amount"))
+    at = F.col("_edt")
+    j = _at_instant(sums, feed.instant_versions("shop", "sku_info"), F.col("sku_id").cast("string"), at, "s_")
+    j = _at_instant(j, feed.instant_versions("shop", "spu_info"), F.col("s_spu_id"), at, "p_")
+    j = _at_instant(j, feed.instant_versions("shop", "base_trademark"), F.col("s_tm_id"), at, "t_")
+    j = _at_instant(j, feed.instant_versions("shop", "base_category3"), F.col("s_category3_id"), at, "c3_")
+    j = _at_instant(j, feed.instant_versions("shop", "base_category2"), F.col("c3_category2_id"), at, "c2_")
+    j = _at_instant(j, feed.instant_versions("shop", "base_category1"), F.col("c2_category1_id"), at, "c1_")
+    return j.select(*window_columns(), "sku_id", F.col("s_sku_name").alias("sku_name"),
+                    as_long("s_spu_id").alias("spu_id"), F.col("p_spu_name").alias("spu_name"),
+                    as_long("s_tm_id").alias("tm_id"), F.col("t_tm_name").alias("tm_name"),
+                    as_long("c2_category1_id").alias("category1_id"), F.col("c1_name").alias("category1_name"),
+                    as_long("c3_category2_id").alias("category2_id"), F.col("c2_name").alias("category2_name"),
+                    as_long("s_category3_id").alias("category3_id"), F.col("c3_name").alias("category3_name"),
+                    "original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount")
+
+
+cart_uu_window_from = _run(cart_uu_window)
+sku_order_window_from = _run(sku_order_window)
