@@ -50,9 +50,13 @@ def first_visit_days(events: DataFrame) -> DataFrame:
     return first.select("mid", state.alias("first_day"))
 
 
-def repaired(events: DataFrame) -> DataFrame:
-    """Records with ``common.is_new`` corrected from each device's first-visit day."""
-    state = first_visit_days(events)
+def repaired(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Records with ``common.is_new`` corrected from each device's first-visit day.
+
+    ``state`` (``mid, first_day``) is the keyed repair state; by default it is
+    derived from the records themselves.
+    """
+    state = first_visit_days(events) if state is None else state
     j = events.join(state, F.col("common.mid") == state["mid"], "left")
     claimed = F.col("common.is_new")
     fixed = F.when(F.col("common.mid").isNull(), claimed).when(
@@ -67,9 +71,9 @@ def repair_is_new(lines: DataFrame) -> DataFrame:
                     F.col("common.is_new").alias("is_new"))
 
 
-def routed(events: DataFrame) -> DataFrame:
+def routed(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """One row per emitted item: ``route`` and the item's fields (``payload`` JSON)."""
-    r = repaired(events)
+    r = repaired(events, state)
     record = F.struct("common", "page", "start", "displays", "actions", "ts")
     page_record = F.struct("common", "page", "ts")
     items = F.array_compact(F.array(
