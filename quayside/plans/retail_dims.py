@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.masking import first_char_star, mask_email, mask_phone
 from quayside.functions.time import OPEN_END, as_long, as_money, days_to_date, lit_date, ms_to_ts, parse_day
-from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
+from quayside.plans.common import DEFAULT_RUN_DAY, FEED_SQL, feed_of, state_sql
 from quayside.sources.cdc import Feed
 
 
@@ -172,3 +172,54 @@ def dim_promotion_refer_from(spark, base, day=DEFAULT_RUN_DAY):
 
 def dim_user_zip_from(spark, base, day=DEFAULT_RUN_DAY):
     return dim_user_zip(feed_of(spark, base), day)
+
+
+# -- reference SQL (DuckDB) for the default run day ----------------------------------------
+
+_D = DEFAULT_RUN_DAY
+
+DIM_PROVINCE_SQL = f"""
+with {FEED_SQL}, p as {state_sql('base_province')}, r as {state_sql('base_region')}
+select cast(p.a['id'] as bigint) id, p.a['name'] province_name, p.a['area_code'] area_code, p.a['iso_code'] iso_code,
+  p.a['iso_3166_2'] iso_3166_2, cast(p.a['region_id'] as bigint) region_id, r.a['region_name'] region_name,
+  date '{_D}' ds
+from p left join r on p.a['region_id'] = r.a['id']
+"""
+
+DIM_PROMOTION_REFER_SQL = f"""
+with {FEED_SQL}, p as {state_sql('promotion_refer')}
+select cast(a['id'] as bigint) id, a['refer_name'] refer_name, epoch_ms(cast(a['create_time'] as bigint)) create_time,
+  epoch_ms(cast(a['operate_time'] as bigint)) operate_time, date '{_D}' ds
+from p
+"""
+
+DIM_ACTIVITY_SQL = f"""
+with {FEED_SQL}, r as {state_sql('activity_rule')}, i as {state_sql('activity_info')},
+d as {state_sql('base_dic', key='dic_code')}
+select cast(r.a['id'] as bigint) activity_rule_id, cast(i.a['id'] as bigint) activity_id, i.a['activity_name'] activity_name,
+  r.a['activity_type'] activity_type_code, d.a['dic_name'] activity_type_name, i.a['activity_desc'] activity_desc,
+  epoch_ms(cast(i.a['start_time'] as bigint)) start_time, epoch_ms(cast(i.a['end_time'] as bigint)) end_time,
+  epoch_ms(cast(r.a['create_time'] as bigint)) create_time,
+  cast(r.a['condition_amount'] as decimal(16,2)) condition_amount, cast(r.a['condition_num'] as bigint) condition_num,
+  cast(r.a['benefit_amount'] as decimal(16,2)) benefit_amount, cast(r.a['benefit_discount'] as decimal(16,2)) benefit_discount,
+  case r.a['activity_type'] when '3101' then '满' || r.a['condition_amount'] || '元减' || r.a['benefit_amount'] || '元'
+    when '3102' then '满' || r.a['condition_num'] || '件打' || r.a['benefit_discount'] || ' 折'
+    when '3103' then '打' || r.a['benefit_discount'] || '折' end benefit_rule,
+  cast(r.a['benefit_level'] as bigint) benefit_level, date '{_D}' ds
+from r left join i on r.a['activity_id'] = i.a['id']
+left join d on d.a['parent_code'] = '31' and d.a['dic_code'] = r.a['activity_type']
+"""
+
+DIM_USER_ZIP_SQL = f"""
+with {FEED_SQL}, u as {state_sql('user_info')}
+select cast(a['id'] as bigint) id, a['login_name'] login_name, a['nick_name'] nick_name,
+  case when a['name'] is not null then substr(a['name'], 1, 1) || '*' end name,
+  case when regexp_matches(a['phone_num'], '^1[3-9][0-9]{{9}}$')
+       then substr(a['phone_num'], 1, 3) || '****' || substr(a['phone_num'], 8, 4) end phone_num,
+  case when regexp_matches(a['email'], '^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\\.[a-zA-Z0-9-.]+$')
+       then '***@' || split_part(a['email'], '@', 2) end email,
+  a['user_level'] user_level, date '1970-01-01' + cast(a['birthday'] as integer) birthday, a['gender'] gender,
+  epoch_ms(cast(a['create_time'] as bigint)) create_time, epoch_ms(cast(a['operate_time'] as bigint)) operate_time,
+  date '{_D}' start_date, date '9999-12-31' end_date, date '9999-12-31' ds
+from u
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.time import (OPEN_END, as_long, as_money, biz_day_of_ms, biz_day_of_ts, lit_date, ms_to_ts,
                                      parse_day)
-from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
+from quayside.plans.common import DEFAULT_RUN_DAY, FEED_SQL, day_sql, feed_of, state_sql
 from quayside.sources.app_logs import log_records, page_records
 from quayside.sources.cdc import Feed
 
@@ -240,3 +240,78 @@ def fact_user_register_from(spark, base, day=DEFAULT_RUN_DAY):
 
 def fact_user_login_from(spark, base, day=DEFAULT_RUN_DAY):
     return fact_user_login(log_records(spark, base), day)
+
+
+# -- reference SQL (DuckDB) for the default run day ----------------------------------------
+
+def _line_columns(line: str, date: str) -> str:
+    return f"""cast({line}.a['id'] as bigint) id, cast({line}.a['order_id'] as bigint) order_id,
+  cast(oi.a['user_id'] as bigint) user_id, cast({line}.a['sku_id'] as bigint) sku_id,
+  cast(oi.a['province_id'] as bigint) province_id, cast(oda.a['activity_id'] as bigint) activity_id,
+  cast(oda.a['activity_rule_id'] as bigint) activity_rule_id, cast(odc.a['coupon_id'] as bigint) coupon_id"""
+
+
+_D = DEFAULT_RUN_DAY
+
+FACT_ORDER_DETAIL_SQL = f"""
+with {FEED_SQL},
+od as {state_sql('order_detail')}, oi as {state_sql('order_info')},
+oda as {state_sql('order_detail_activity')}, odc as {state_sql('order_detail_coupon')}
+select {_line_columns('od', _D)}, date '{_D}' date_id, epoch_ms(cast(od.a['create_time'] as bigint)) create_time,
+  cast(od.a['sku_num'] as bigint) sku_num,
+  cast(cast(od.a['sku_num'] as bigint) * cast(od.a['order_price'] as decimal(16,2)) as decimal(16,2)) split_original_amount,
+  coalesce(cast(od.a['split_activity_amount'] as decimal(16,2)), 0) split_activity_amount,
+  coalesce(cast(od.a['split_coupon_amount'] as decimal(16,2)), 0) split_coupon_amount,
+  cast(od.a['split_total_amount'] as decimal(16,2)) split_total_amount, date '{_D}' ds
+from od left join oi on od.a['order_id'] = oi.a['id']
+left join oda on od.a['id'] = oda.a['order_detail_id'] left join odc on od.a['id'] = odc.a['order_detail_id']
+where {day_sql("od.a['create_time']")} = date '{_D}'
+"""
+
+FACT_CART_ADD_SQL = f"""
+with {FEED_SQL}, c as {state_sql('cart_info')}
+select cast(a['id'] as bigint) id, cast(a['user_id'] as bigint) user_id, cast(a['sku_id'] as bigint) sku_id,
+  date '{_D}' date_id, epoch_ms(cast(a['create_time'] as bigint)) create_time, cast(a['sku_num'] as bigint) sku_num,
+  date '{_D}' ds
+from c where {day_sql("a['create_time']")} = date '{_D}'
+"""
+
+FACT_FAVOR_ADD_SQL = f"""
+with {FEED_SQL}, f as {state_sql('favor_info')}
+select cast(a['id'] as bigint) id, cast(a['user_id'] as bigint) user_id, cast(a['sku_id'] as bigint) sku_id,
+  date '{_D}' date_id, epoch_ms(cast(a['create_time'] as bigint)) create_time, date '{_D}' ds
+from f where {day_sql("a['create_time']")} = date '{_D}'
+"""
+
+FACT_COUPON_USED_SQL = f"""
+with {FEED_SQL}, c as {state_sql('coupon_use')}
+select cast(a['id'] as bigint) id, cast(a['coupon_id'] as bigint) coupon_id, cast(a['user_id'] as bigint) user_id,
+  cast(a['order_id'] as bigint) order_id, date '{_D}' date_id, epoch_ms(cast(a['get_time'] as bigint)) get_time,
+  epoch_ms(cast(a['used_time'] as bigint)) payment_time, date '{_D}' ds
+from c where {day_sql("a['get_time']")} = date '{_D}'
+"""
+
+FACT_CART_SNAPSHOT_SQL = f"""
+with {FEED_SQL}, c as {state_sql('cart_info')}
+select cast(a['id'] as bigint) id, cast(a['user_id'] as bigint) user_id, cast(a['sku_id'] as bigint) sku_id,
+  a['sku_name'] sku_name, cast(a['sku_num'] as bigint) sku_num, date '{_D}' ds
+from c where a['is_ordered'] = '0'
+"""
+
+FACT_PAY_SUCCESS_SQL = f"""
+with {FEED_SQL},
+od as {state_sql('order_detail')}, oi as {state_sql('order_info')},
+oda as {state_sql('order_detail_activity')}, odc as {state_sql('order_detail_coupon')},
+p as {state_sql('payment_info')}, dic as {state_sql('base_dic', key='dic_code')}
+select {_line_columns('od', _D)}, p.a['payment_type'] payment_type_code, dic.a['dic_name'] payment_type_name,
+  date '{_D}' date_id, epoch_ms(cast(p.a['callback_time'] as bigint)) callback_time, cast(od.a['sku_num'] as bigint) sku_num,
+  cast(cast(od.a['sku_num'] as bigint) * cast(od.a['order_price'] as decimal(16,2)) as decimal(16,2)) split_original_amount,
+  coalesce(cast(od.a['split_activity_amount'] as decimal(16,2)), 0) split_activity_amount,
+  coalesce(cast(od.a['split_coupon_amount'] as decimal(16,2)), 0) split_coupon_amount,
+  cast(od.a['split_total_amount'] as decimal(16,2)) split_payment_amount, date '{_D}' ds
+from od join p on od.a['order_id'] = p.a['order_id']
+left join oi on od.a['order_id'] = oi.a['id']
+left join oda on od.a['id'] = oda.a['order_detail_id'] left join odc on od.a['id'] = odc.a['order_detail_id']
+left join dic on dic.a['parent_code'] = '11' and dic.a['dic_code'] = p.a['payment_type']
+where {day_sql("p.a['callback_time']")} = date '{_D}'
+"""
