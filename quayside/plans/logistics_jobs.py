@@ -12,9 +12,7 @@ moved to their close day, and summaries are rebuilt from the updated facts.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.time import OPEN_END, day_end_ms, day_start_ms, lit_date, parse_day, shift_day
@@ -22,6 +20,7 @@ from quayside.operators.tables import DAY_COUNT_SCHEMA
 from quayside.plans import logistics_summaries as sums
 from quayside.plans import logistics_warehouse as wh
 from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
+from quayside.sources import storage
 from quayside.sources.cdc import Feed
 
 DIMENSIONS = {"dim_complex": wh.dim_complex, "dim_organ": wh.dim_organ, "dim_region": wh.dim_region,
@@ -52,20 +51,15 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
         n = df.count()
         target = f"{out_dir}/{name}/v-{parse_day(day).isoformat()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("overwrite").partitionBy("ds").parquet(target)
-        os.makedirs(f"{out_dir}/{name}", exist_ok=True)
-        with open(f"{out_dir}/{name}/current", "w") as fh:
-            fh.write(target)
+        storage.write_text(spark, f"{out_dir}/{name}/current", target)
         df.unpersist()
         rows.append((name, parse_day(day), n))
     return spark.createDataFrame(rows, DAY_COUNT_SCHEMA)
 
 
 def read_current(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    marker = f"{out_dir}/{name}/current"
-    if not os.path.exists(marker):
-        return None
-    with open(marker) as fh:
-        return spark.read.parquet(fh.read().strip())
+    target = storage.read_text(spark, f"{out_dir}/{name}/current")
+    return None if target is None else spark.read.parquet(target.strip())
 
 
 def logistics_first_load(spark: SparkSession, base: str, out_dir: str, day=DEFAULT_RUN_DAY) -> DataFrame:

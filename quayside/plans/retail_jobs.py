@@ -166,10 +166,11 @@ def upsert_audit_log(spark: SparkSession, base: str, table_dir: str) -> DataFram
     The merged table is written to a new version folder and then read back;
     the caller switches readers to the returned path.
     """
-    import os
     import uuid
+
+    from quayside.sources import storage
     new = cdc_audit_log(feed_of(spark, base)).withColumn("_offset_rank", F.lit(1))
-    versions = [p for p in (os.listdir(table_dir) if os.path.isdir(table_dir) else []) if p.startswith("v=")]
+    versions = [p for p in storage.child_names(spark, table_dir) if p.startswith("v=")]
     if versions:
         old = spark.read.parquet(f"{table_dir}/{sorted(versions)[-1]}").withColumn("_offset_rank", F.lit(0))
         merged = old.unionByName(new).groupBy("id").agg(

@@ -14,14 +14,13 @@ checkpoint continues without loss or repeats.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.time import biz_day_of_ms
 from quayside.plans.behaviour_logs import ROUTES, routed
+from quayside.sources import storage
 from quayside.sources.app_logs import parse_lines
 
 LINE_SCHEMA = T.StructType([T.StructField("recv_ms", T.LongType()), T.StructField("line", T.StringType())])
@@ -29,7 +28,7 @@ STATE_SCHEMA = "mid string, first_day date"
 
 
 def _latest_state(spark: SparkSession, state_dir: str, before_batch: int) -> DataFrame:
-    versions = sorted(int(p[2:]) for p in os.listdir(state_dir) if p.startswith("v=")) if os.path.isdir(state_dir) else []
+    versions = sorted(int(p[2:]) for p in storage.child_names(spark, state_dir) if p.startswith("v="))
     earlier = [v for v in versions if v < before_batch]
     if not earlier:
         return spark.createDataFrame([], STATE_SCHEMA)
@@ -76,7 +75,7 @@ def route_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = []
     for route in ("dirty", *ROUTES):
         path = f"{out_dir}/route={route}"
-        n = spark.read.parquet(path).count() if os.path.isdir(path) else 0
+        n = spark.read.parquet(path).count() if storage.exists(spark, path) else 0
         rows.append((route, n))
     return spark.createDataFrame(rows, "route string, row_count bigint")
 
