@@ -32,38 +32,55 @@ FACTS = {"parcel_ordered": wh.parcel_ordered, "parcel_milestones": wh.parcel_mil
 
 
 def first_load_tables(feed: Feed, day) -> dict[str, DataFrame]:
+    """Dimensions, history and facts of the first load (summaries follow from them)."""
     tables = {}
-    for group in (DIMENSIONS, HISTORY, FACTS, sums.SUMMARIES):
+    for group in (DIMENSIONS, HISTORY, FACTS):
         tables.update({name: fn(feed, day) for name, fn in group.items()})
     return tables
 
 
-def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, day) -> DataFrame:
+def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, day) -> list[tuple]:
     """Replace each table's content with the given rows, partitioned by ``ds``.
 
     Tables are written to a new version folder; ``current`` names the version
-    readers use, so a reader never sees a half-written table.
+    readers use, so a reader never sees a half-written table. Row counts are
+    read from the written files.
     """
     import uuid
     rows = []
     for name, df in tables.items():
-        df = df.persist()
-        n = df.count()
         target = f"{out_dir}/{name}/v-{parse_day(day).isoformat()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("overwrite").partitionBy("ds").parquet(target)
+        storage.write_text(spark, f"{target}/_schema.json", df.schema.json())
         storage.write_text(spark, f"{out_dir}/{name}/current", target)
-        df.unpersist()
-        rows.append((name, parse_day(day), n))
+        rows.append((name, parse_day(day), spark.read.schema(df.schema).parquet(target).count()))
+    return rows
+
+
+def _load(spark: SparkSession, feed: Feed, out_dir: str, day, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write dimensions, history and facts, then the summaries from the tables just written."""
+    rows = _write_all(spark, tables, out_dir, day)
+    feed.derived = {(name, str(day)): read_current(spark, out_dir, name) for name in tables}
+    rows += _write_all(spark, {name: fn(feed, day) for name, fn in sums.SUMMARIES.items()}, out_dir, day)
     return spark.createDataFrame(rows, DAY_COUNT_SCHEMA)
 
 
 def read_current(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """The version of a table that readers use (an empty table keeps its schema)."""
+    import json
+
+    from pyspark.sql.types import StructType
     target = storage.read_text(spark, f"{out_dir}/{name}/current")
-    return None if target is None else spark.read.parquet(target.strip())
+    if target is None:
+        return None
+    target = target.strip()
+    schema = StructType.fromJson(json.loads(storage.read_text(spark, f"{target}/_schema.json")))
+    return spark.read.schema(schema).parquet(target)
 
 
 def logistics_first_load(spark: SparkSession, base: str, out_dir: str, day=DEFAULT_RUN_DAY) -> DataFrame:
-    return _write_all(spark, first_load_tables(feed_of(spark, base), day), out_dir, day)
+    feed = feed_of(spark, base)
+    return _load(spark, feed, out_dir, day, first_load_tables(feed, day))
 
 
 # -- daily forms -----------------------------------------------------------------
@@ -117,7 +134,6 @@ def daily_load_tables(spark: SparkSession, feed: Feed, out_dir: str, day) -> dic
     tables["transport_finished"] = _append_new(prev["transport_finished"],
                                                wh.transport_finished(feed, d).where(day_col), ["id"])
     tables["hub_scans"] = _append_new(prev["hub_scans"], wh.hub_scans(feed, d).where(day_col), ["id", "scan_kind"])
-    tables.update({name: fn(feed, d) for name, fn in sums.SUMMARIES.items()})
     return tables
 
 
@@ -126,10 +142,10 @@ def logistics_daily_load(spark: SparkSession, base: str, out_dir: str, day=DEFAU
     d = parse_day(day)
     feed = feed_of(spark, base)
     if read_current(spark, out_dir, "parcel_process") is None:
-        _write_all(spark, first_load_tables(feed, shift_day(d, -1)), out_dir, shift_day(d, -1))
+        _load(spark, feed_of(spark, base), out_dir, shift_day(d, -1), first_load_tables(feed, shift_day(d, -1)))
     tables = daily_load_tables(spark, feed, out_dir, d)
     # materialise before the new versions replace the ones they were derived from
-    return _write_all(spark, tables, out_dir, d)
+    return _load(spark, feed, out_dir, d, tables)
 
 
 def _scratch(spark, name):

@@ -22,6 +22,18 @@ from quayside.sources.cdc import Feed
 ND_PERIODS = (7, 30)
 
 
+_DERIVED = {"parcel_ordered": parcel_ordered, "parcel_milestones": parcel_milestones,
+            "transport_finished": transport_finished, "hub_scans": hub_scans, "dim_organ": dim_organ,
+            "dim_shift": dim_shift, "dim_truck": dim_truck}
+
+
+def _t(feed: Feed, day, name: str) -> DataFrame:
+    """A fact or dimension the summaries read: the table a load already wrote for
+    this day when the feed carries it (``feed.derived``), else computed from the feed."""
+    written = getattr(feed, "derived", {}).get((name, str(day)))
+    return written if written is not None else _DERIVED[name](feed, day)
+
+
 def _regions(feed: Feed, day) -> DataFrame:
     return feed.tms("base_region_info", day).select(as_long("id").alias("rid"), as_long("parent_id").alias("rparent"),
                                                     F.col("name").alias("rname"))
@@ -67,7 +79,7 @@ ORG_CITY_PROV = ORG_CITY + ["province_id", "province_name"]
 
 
 def org_cargo_order_days(feed: Feed, day, district_col: str = "sender_district_id") -> DataFrame:
-    ordered = parcel_ordered(feed, day)
+    ordered = _t(feed, day, "parcel_ordered")
     per = ordered.groupBy("ds", "order_id", "cargo_type", "cargo_type_name", district_col).agg(
         F.max("amount").alias("amount"))
     j = attach_organisation(per, feed, day, district_col, with_province=False)
@@ -88,7 +100,7 @@ def org_cargo_order_nd(feed: Feed, day) -> DataFrame:
 # -- milestones per organisation ---------------------------------------------------
 
 def _milestone(feed: Feed, day, name: str) -> DataFrame:
-    return parcel_milestones(feed, day).where(F.col("milestone") == name)
+    return _t(feed, day, "parcel_milestones").where(F.col("milestone") == name)
 
 
 def org_pickup_days(feed: Feed, day, district_col: str = "sender_district_id") -> DataFrame:
@@ -169,8 +181,8 @@ ORG_SORT_KEYS = ["org_id", "org_name", "org_level", "city_id", "city_name", "pro
 
 
 def org_sort_days(feed: Feed, day) -> DataFrame:
-    scans = hub_scans(feed, day).where(F.col("scan_kind") == "sort")
-    org = dim_organ(feed, day).select(F.col("id").alias("_org"), "org_name", "org_level", "region_id")
+    scans = _t(feed, day, "hub_scans").where(F.col("scan_kind") == "sort")
+    org = _t(feed, day, "dim_organ").select(F.col("id").alias("_org"), "org_name", "org_level", "region_id")
     reg = _regions(feed, day)
     j = scans.join(org, scans["org_id"] == org["_org"], "left")
     up = reg.select(F.col("rid").alias("_r"), F.col("rparent").alias("_rparent"))
@@ -195,9 +207,9 @@ def org_sort_nd(feed: Feed, day) -> DataFrame:
 # -- transport -------------------------------------------------------------------
 
 def org_truck_type_transport_1d(feed: Feed, day) -> DataFrame:
-    t = transport_finished(feed, day).where(F.col("ds") == lit_date(day))
-    truck = dim_truck(feed, day).select(F.col("id").alias("_truck"), "truck_model_type", "truck_model_type_name")
-    org = dim_organ(feed, day).select(F.col("id").alias("_org"), "org_name")
+    t = _t(feed, day, "transport_finished").where(F.col("ds") == lit_date(day))
+    truck = _t(feed, day, "dim_truck").select(F.col("id").alias("_truck"), "truck_model_type", "truck_model_type_name")
+    org = _t(feed, day, "dim_organ").select(F.col("id").alias("_org"), "org_name")
     j = t.join(truck, t["truck_id"] == truck["_truck"], "left").join(org, t["start_org_id"] == org["_org"], "left")
     out = j.groupBy(F.col("start_org_id").alias("org_id"), "org_name", "truck_model_type", "truck_model_type_name").agg(
         F.count(F.lit(1)).alias("trans_finish_count"),
@@ -208,7 +220,7 @@ def org_truck_type_transport_1d(feed: Feed, day) -> DataFrame:
 
 def shift_transport_nd(feed: Feed, day) -> DataFrame:
     d = parse_day(day)
-    t = transport_finished(feed, day).where(F.col("ds").between(lit_date(shift_day(d, -29)), lit_date(d)))
+    t = _t(feed, day, "transport_finished").where(F.col("ds").between(lit_date(shift_day(d, -29)), lit_date(d)))
     tags = F.array(*[F.when(F.col("ds") >= lit_date(shift_day(d, -(n - 1))), F.lit(n)) for n in ND_PERIODS])
     x = t.withColumn("recent_days", F.explode(F.array_compact(tags)))
     late = F.col("actual_end_time") > (F.col("actual_start_time") + F.make_dt_interval(mins=F.col("estimated_time")))
@@ -218,11 +230,11 @@ def shift_transport_nd(feed: Feed, day) -> DataFrame:
         F.sum("finish_dur_sec").cast("bigint").alias("trans_finish_dur_sec"),
         F.sum("order_num").cast("bigint").alias("trans_finish_order_count"),
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("trans_finish_delay_count"))
-    org = dim_organ(feed, day).select(F.col("id").alias("_org"), "org_level", "region_id")
+    org = _t(feed, day, "dim_organ").select(F.col("id").alias("_org"), "org_level", "region_id")
     reg = _regions(feed, day).select(F.col("rid").alias("_r"), F.col("rparent").alias("_rparent"))
-    shift = dim_shift(feed, day).select(F.col("id").alias("_shift"), "line_id", "line_name", "driver1_emp_id",
+    shift = _t(feed, day, "dim_shift").select(F.col("id").alias("_shift"), "line_id", "line_name", "driver1_emp_id",
                                         "driver2_emp_id", F.col("truck_id").alias("_shift_truck"))
-    truck = dim_truck(feed, day).select(F.col("id").alias("_truck"), "truck_model_type")
+    truck = _t(feed, day, "dim_truck").select(F.col("id").alias("_truck"), "truck_model_type")
     j = (per.join(org, per["start_org_id"] == org["_org"], "left").join(reg, F.col("region_id") == reg["_r"], "left")
          .join(shift, per["shift_id"] == shift["_shift"], "left")
          .join(truck, F.col("_shift_truck") == truck["_truck"], "left"))
