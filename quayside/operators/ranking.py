@@ -34,6 +34,20 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
         .drop("_pid", "_mono", "_pos", "_off")
 
 
+def rank_within(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
+    """Row number within each group without sorting a whole group in one task.
+
+    A global row number over (group, order) is computed with
+    ``global_row_number``; subtracting the group's first number (one row per
+    group, joined back) gives the position inside the group. Null groups rank
+    among themselves.
+    """
+    numbered = global_row_number(df, [F.col(group).asc_nulls_first(), *order], "_g")
+    firsts = numbered.groupBy(group).agg(F.min("_g").alias("_first"))
+    j = numbered.join(firsts, numbered[group].eqNullSafe(firsts[group]), "left").drop(firsts[group])
+    return j.withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int")).drop("_g", "_first")
+
+
 def top_k_with_ties(df: DataFrame, partition_cols: list[str], order: list[Column], k: int,
                     name: str = "rk") -> DataFrame:
     """Keep rows whose ``rank()`` within the partition is at most ``k`` (ties share a rank).

@@ -244,11 +244,18 @@ def hash_bucket_counts(lines: DataFrame, n: int = 128, hot_keys=HOT_DEVICES) ->
         .select("mid", hash_bucket("mid", n, hot_keys).alias("bucket_name"), "line_count")
 
 
-def write_hash_buckets(lines: DataFrame, out_dir: str, n: int = 128, hot_keys=HOT_DEVICES) -> None:
-    """Write JSON lines partitioned by device bucket; hot devices get their own buckets."""
+def write_hash_buckets(lines: DataFrame, out_dir: str, n: int = 128, hot_keys=HOT_DEVICES,
+                       writers_per_bucket: int = 16) -> None:
+    """Write JSON lines partitioned by device bucket; hot devices get their own buckets.
+
+    Rows are spread over ``writers_per_bucket`` tasks per bucket (a salt from
+    the line's hash), so a hot device's bucket is written by many tasks, each
+    producing its own files in the bucket's folder.
+    """
     ev = parse_lines(lines).where(~F.col("is_dirty") & F.col("rec.common.mid").isNotNull())
+    salt = F.pmod(F.xxhash64("line", "recv_ms"), F.lit(writers_per_bucket))
     ev.select("recv_ms", "line", hash_bucket(F.col("rec.common.mid"), n, hot_keys).alias("bucket_name")) \
-        .repartition("bucket_name").write.mode("overwrite").partitionBy("bucket_name").parquet(out_dir)
+        .repartition(F.col("bucket_name"), salt).write.mode("overwrite").partitionBy("bucket_name").parquet(out_dir)
 
 
 def day_bucket(lines: DataFrame) -> DataFrame:

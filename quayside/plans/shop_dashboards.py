@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.ranking import global_row_number
+from quayside.operators.ranking import global_row_number, rank_within
 from quayside.operators.reconcile import reconcile
 from quayside.operators.tables import publish_tables, replace_table
 from quayside.sources.tables import read_table
@@ -71,9 +71,7 @@ def product_ranking(sales: DataFrame, skus: DataFrame, stat_day: str = DEFAULT_S
         F.col("total_visitor") != 0, F.round(F.col("total_pay_buyer") / F.col("total_visitor"), 4)))
     order = [F.col("total_sales_amount").desc(), F.col("shop_id").asc(), F.col("product_id").asc()]
     ranked = global_row_number(tot, order, "sales_rank")
-    from pyspark.sql import Window
-    w = Window.partitionBy("category_id").orderBy(*order)
-    ranked = ranked.withColumn("category_sales_rank", F.row_number().over(w))
+    ranked = rank_within(ranked, "category_id", order, "category_sales_rank")
     return ranked.select("shop_id", "product_id", "category_id", "category_name", "total_sales_amount",
                          "total_sales_volume", "total_pay_buyer", "total_visitor", "pay_conversion_rate",
                          "sales_rank", "category_sales_rank")
