@@ -315,3 +315,38 @@ left join oda on od.a['id'] = oda.a['order_detail_id'] left join odc on od.a['id
 left join dic on dic.a['parent_code'] = '11' and dic.a['dic_code'] = p.a['payment_type']
 where {day_sql("p.a['callback_time']")} = date '{_D}'
 """
+
+# Log records in DuckDB: distinct lines that are JSON objects, with typed fields.
+LOG_RECORDS_SQL = """
+recs as (
+  select json_extract_string(line, '$.common.sid') session_id, json_extract_string(line, '$.common.mid') mid_id,
+    json_extract_string(line, '$.common.ba') brand, json_extract_string(line, '$.common.md') model,
+    json_extract_string(line, '$.common.os') operate_system, json_extract_string(line, '$.common.vc') version_code,
+    json_extract_string(line, '$.common.ch') channel, json_extract_string(line, '$.common.ar') province_id,
+    json_extract_string(line, '$.common.uid') user_id, json_extract_string(line, '$.page.page_id') page_id,
+    json_extract_string(line, '$.page.last_page_id') last_page_id, json_extract_string(line, '$.page.item') page_item,
+    json_extract_string(line, '$.page.item_type') page_item_type,
+    case when json_type(line, '$.page.during_time') in ('UBIGINT', 'BIGINT')
+         then cast(json_extract_string(line, '$.page.during_time') as bigint) end during_time,
+    case when json_type(line, '$.ts') in ('UBIGINT', 'BIGINT') then cast(json_extract_string(line, '$.ts') as bigint) end ts,
+    json_type(line, '$.page') = 'OBJECT' has_page
+  from (select distinct line from app_log_lines
+        where line is not null and json_valid(line) and json_type(line) = 'OBJECT'))"""
+
+PAGE_VIEW_LOG_SQL = f"""
+with {LOG_RECORDS_SQL}
+select session_id, mid_id, brand, model, operate_system, version_code, channel, province_id, user_id, page_id,
+  last_page_id, page_item, page_item_type, during_time, epoch_ms(ts) view_time, date '{_D}' ds
+from recs where has_page and {day_sql('ts')} = date '{_D}'
+"""
+
+FACT_USER_LOGIN_SQL = f"""
+with {LOG_RECORDS_SQL},
+p as (select * from recs where has_page and user_id is not null and {day_sql('ts')} = date '{_D}')
+select session_id, arg_min(user_id, (ts, page_id)) user_id, date '{_D}' date_id, epoch_ms(min(ts)) login_time,
+  arg_min(channel, (ts, page_id)) channel, arg_min(province_id, (ts, page_id)) province_id,
+  arg_min(version_code, (ts, page_id)) version_code, arg_min(mid_id, (ts, page_id)) mid_id,
+  arg_min(brand, (ts, page_id)) brand, arg_min(model, (ts, page_id)) model,
+  arg_min(operate_system, (ts, page_id)) operate_system, date '{_D}' ds
+from p group by session_id
+"""

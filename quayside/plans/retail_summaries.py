@@ -237,3 +237,33 @@ def user_sku_order_nd_from(spark, base, day=DEFAULT_RUN_DAY):
 
 def user_login_td_from(spark, base, day=DEFAULT_RUN_DAY):
     return user_login_td(log_records(spark, base), day)
+
+
+# -- reference SQL (DuckDB) for the default run day ----------------------------------------
+
+
+_D = DEFAULT_RUN_DAY
+
+USER_ORDER_1D_SQL = f"""
+with lines as ({facts.FACT_ORDER_DETAIL_SQL})
+select user_id, count(distinct order_id) order_count_1d, sum(sku_num) order_num_1d,
+  cast(sum(split_original_amount) as decimal(16,2)) order_original_amount_1d,
+  cast(sum(split_activity_amount) as decimal(16,2)) activity_reduce_amount_1d,
+  cast(sum(split_coupon_amount) as decimal(16,2)) coupon_reduce_amount_1d,
+  cast(sum(split_total_amount) as decimal(16,2)) order_total_amount_1d, date '{_D}' ds
+from lines group by user_id
+"""
+
+SESSION_PAGE_VIEW_1D_SQL = f"""
+with pv as ({facts.PAGE_VIEW_LOG_SQL})
+select session_id, mid_id, brand, model, operate_system, version_code, channel,
+  cast(coalesce(sum(during_time), 0) as bigint) during_time_1d, count(*) page_count_1d, date '{_D}' ds
+from pv group by all
+"""
+
+VISITOR_PAGE_VIEW_1D_SQL = f"""
+with pv as ({facts.PAGE_VIEW_LOG_SQL})
+select mid_id, brand, model, operate_system, page_id,
+  cast(coalesce(sum(during_time), 0) as bigint) during_time_1d, count(*) view_count_1d, date '{_D}' ds
+from pv group by all
+"""

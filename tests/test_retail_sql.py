@@ -23,3 +23,26 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, fn, sql):
     base = f"{data_root}/{folder}"
     assert_same(fn(spark, base), base, sql)
+
+
+LOG_CASES = [
+    (facts.page_view_log_from, facts.PAGE_VIEW_LOG_SQL),
+    (facts.fact_user_login_from, facts.FACT_USER_LOGIN_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", LOG_CASES, ids=[c[0].__name__ for c in LOG_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_log_facts_match_sql(spark, data_root, folder, fn, sql):
+    base = f"{data_root}/{folder}"
+    assert_same(fn(spark, base), base, sql)
+
+
+def test_summaries_match_sql(spark, data_root):
+    from quayside.plans import retail_summaries as sums
+    for folder in ("sf0.01", "odd"):
+        base = f"{data_root}/{folder}"
+        for fn, sql in ((sums.user_order_1d_from, sums.USER_ORDER_1D_SQL),
+                        (sums.session_page_view_1d_from, sums.SESSION_PAGE_VIEW_1D_SQL),
+                        (sums.visitor_page_view_1d_from, sums.VISITOR_PAGE_VIEW_1D_SQL)):
+            assert_same(fn(spark, base), base, sql)
