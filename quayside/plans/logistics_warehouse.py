@@ -4,7 +4,7 @@ Inputs are the carrier (``tms``) tables of the change feed, live rows only
 (``is_deleted = '0'``). Time text in the carrier tables is UTC; days are
 business days (UTC+8). Every function here is the *first-load* form: it reads
 all changes up to the end of run day D. The daily forms in
-``quayside.plans.logistics_daily`` merge day D's changes into D-1's output and
+``quayside.plans.logistics_jobs`` merge day D's changes into D-1's output and
 agree with these.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.masking import CARRIER_EMAIL, CARRIER_PHONE, first_char_star, md5_if_matches, md5_text
 from quayside.functions.time import (OPEN_END, as_long, as_money, biz_day_of_ts, day_end_ms, days_to_date,
                                      flexible_utc_to_ts, lit_date, ms_to_ts)
-from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
+from quayside.plans.common import DEFAULT_RUN_DAY, FEED_SQL, day_sql, feed_of, state_sql
 from quayside.sources.cdc import Feed, columns_of
 
 # Parcel milestones and the status code that marks each.
@@ -319,3 +319,56 @@ parcel_milestones_from = _run(parcel_milestones)
 parcel_process_from = _run(parcel_process)
 transport_finished_from = _run(transport_finished)
 hub_scans_from = _run(hub_scans)
+
+
+# -- reference SQL (DuckDB) for the default run day ----------------------------------------
+
+
+_D = DEFAULT_RUN_DAY
+
+
+def _tms(table: str) -> str:
+    return state_sql(table, db="tms")
+
+
+TRANSPORT_FINISHED_SQL = f"""
+with {FEED_SQL}, t as {_tms('transport_task')}, s as {_tms('line_base_shift')}, l as {_tms('line_base_info')},
+d as {_tms('base_dic')},
+shift as (select s.a['id'] id, cast(l.a['estimated_time'] as bigint) estimated_time from s
+          join l on s.a['line_id'] = l.a['id'] join d on l.a['transport_line_type_id'] = d.a['id']
+          where s.a['is_deleted'] = '0' and l.a['is_deleted'] = '0' and d.a['is_deleted'] = '0')
+select cast(t.a['id'] as bigint) id, cast(t.a['shift_id'] as bigint) shift_id, cast(t.a['line_id'] as bigint) line_id,
+  cast(t.a['start_org_id'] as bigint) start_org_id, cast(t.a['end_org_id'] as bigint) end_org_id,
+  cast(t.a['driver1_emp_id'] as bigint) driver1_emp_id,
+  case when t.a['driver1_name'] is not null then substr(t.a['driver1_name'], 1, 1) || '*' end driver1_name,
+  cast(t.a['driver2_emp_id'] as bigint) driver2_emp_id,
+  case when t.a['driver2_name'] is not null then substr(t.a['driver2_name'], 1, 1) || '*' end driver2_name,
+  cast(t.a['truck_id'] as bigint) truck_id, md5(t.a['truck_no']) truck_no, cast(t.a['order_num'] as bigint) order_num,
+  epoch_ms(cast(t.a['actual_start_time'] as bigint)) actual_start_time,
+  epoch_ms(cast(t.a['actual_end_time'] as bigint)) actual_end_time,
+  cast(t.a['actual_distance'] as decimal(16,2)) actual_distance,
+  cast(trunc((cast(t.a['actual_end_time'] as bigint) - cast(t.a['actual_start_time'] as bigint)) / 1000.0) as bigint)
+    finish_dur_sec,
+  shift.estimated_time, {day_sql("t.a['actual_end_time']")} ds
+from t left join shift on t.a['shift_id'] = shift.id
+where t.a['is_deleted'] = '0' and t.a['actual_end_time'] is not null
+"""
+
+HUB_SCANS_SQL = f"""
+with {FEED_SQL}, b as (select * from {_tms('order_org_bound')} where a['is_deleted'] = '0'),
+s as (select a, 'inbound' k, a['inbound_time'] t, a['inbound_emp_id'] e from b
+      union all select a, 'sort', a['sort_time'], a['sorter_emp_id'] from b
+      union all select a, 'outbound', a['outbound_time'], a['outbound_emp_id'] from b)
+select cast(a['id'] as bigint) id, cast(a['order_id'] as bigint) order_id, cast(a['org_id'] as bigint) org_id,
+  k scan_kind, epoch_ms(cast(t as bigint)) scan_time, cast(e as bigint) emp_id, {day_sql('t')} ds
+from s where t is not null
+"""
+
+DIM_ORGAN_SQL = f"""
+with {FEED_SQL}, o as (select * from {_tms('base_organ')} where a['is_deleted'] = '0'),
+r as (select * from {_tms('base_region_info')} where a['is_deleted'] = '0')
+select cast(o.a['id'] as bigint) id, o.a['org_name'] org_name, cast(o.a['org_level'] as bigint) org_level,
+  cast(o.a['region_id'] as bigint) region_id, r.a['name'] region_name, r.a['dict_code'] region_code,
+  cast(o.a['org_parent_id'] as bigint) org_parent_id, p.a['org_name'] org_parent_name, date '{_D}' ds
+from o left join r on o.a['region_id'] = r.a['id'] left join o p on o.a['org_parent_id'] = p.a['id']
+"""
