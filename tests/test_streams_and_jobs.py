@@ -99,3 +99,15 @@ def test_repair_is_new_state_rule(spark):
     df = spark.createDataFrame(rows, "recv_ms long, line string")
     got = {(r.mid, r.ts): r.is_new for r in logs.repair_is_new(df).collect()}
     assert got == {("a", day1): "1", ("a", day1 + 5): "1", ("a", day2): "0", ("b", day1): "0", ("b", day2): "0"}
+
+
+def test_streamed_dimension_sync_equals_batch(spark, sf_dir, tmp_path):
+    from quayside.plans import realtime_cdc
+    from quayside.plans.common import feed_of
+    from quayside.streaming import dimension_sync
+    streamed = dimension_sync.dimension_sync_stream(spark, sf_dir, str(tmp_path)) \
+        .withColumn("columns", F.to_json(F.map_from_entries(F.array_sort(F.map_entries("columns")))))
+    batch = realtime_cdc.dimension_sync(feed_of(spark, sf_dir)) \
+        .withColumn("columns", F.to_json(F.map_from_entries(F.array_sort(F.map_entries("columns")))))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
