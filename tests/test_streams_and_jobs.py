@@ -111,3 +111,23 @@ def test_streamed_dimension_sync_equals_batch(spark, sf_dir, tmp_path):
         .withColumn("columns", F.to_json(F.map_from_entries(F.array_sort(F.map_entries("columns")))))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_landing_a_day_overwrites_only_that_day(spark, sf_dir, tmp_path):
+    from quayside.plans import retail_jobs
+    out = str(tmp_path / "ods")
+    n1 = retail_jobs.land_day(spark, sf_dir, out, "2026-12-30")
+    n2 = retail_jobs.land_day(spark, sf_dir, out, "2026-12-31")
+    again = retail_jobs.land_day(spark, sf_dir, out, "2026-12-31")
+    landed = spark.read.parquet(out)
+    counts = {str(r.ds): r["count"] for r in landed.groupBy("ds").count().collect()}
+    assert counts == {"2026-12-30": n1, "2026-12-31": n2} and again == n2
+
+
+def test_shop_serving_table_upserts_by_key(spark, sf_dir, tmp_path):
+    from quayside.plans import shop_service
+    out = str(tmp_path / "shop")
+    first = shop_service.shop_performance_job(spark, sf_dir, out, 0)
+    second = shop_service.shop_performance_job(spark, sf_dir, out, 1)
+    assert first.count() == second.count() == first.select("stt", "product_id", "dimension").distinct().count()
+    assert spark.read.parquet(f"{out}/quarantine").count() > 0
