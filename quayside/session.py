@@ -33,6 +33,39 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by the Python workers that run its UDFs.
+
+    The package's modules are zipped once per application and handed to
+    ``addPyFile``, which distributes the archive to every executor (the same
+    thing ``--py-files`` does at submit time). The archive is staged on the
+    driver's own disk only for the hand-over.
+    """
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import quayside
+    root = os.path.dirname(os.path.abspath(quayside.__file__))
+    staging = tempfile.mkdtemp(prefix="quayside-pkg-")
+    archive = os.path.join(staging, "quayside.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
