@@ -17,8 +17,6 @@ from quayside.functions.time import as_long, as_money, biz_day_of_ms, biz_day_te
 from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
 from quayside.sources.cdc import Feed, columns_of
 
-# Shop dictionary code of a good review, and the comment templates by appraisal name.
-GOOD_REVIEW = "1201"
 MINUTE = 60_000
 
 

@@ -9,11 +9,10 @@ as running the one-day fact for every day of the range, in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.time import (OPEN_END, as_long, as_money, biz_day_of_ms, biz_day_of_ts, lit_date, ms_to_ts,
-                                     parse_day)
+from quayside.functions.time import (OPEN_END, as_long, as_money, biz_day_of_ms, lit_date, ms_to_ts)
 from quayside.plans.common import DEFAULT_RUN_DAY, FEED_SQL, day_sql, feed_of, state_sql
 from quayside.sources.app_logs import log_records, page_records
 from quayside.sources.cdc import Feed

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.time import lit_date, parse_day
-from quayside.operators.tables import overwrite_partitions, run_day_tables
+from quayside.functions.time import day_end_ms, lit_date
+from quayside.operators.tables import run_day_tables
 from quayside.plans import retail_dims as dims
 from quayside.plans import retail_facts as facts
 from quayside.plans import retail_reports as reports
@@ -20,7 +20,6 @@ from quayside.plans import retail_summaries as sums
 from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
 from quayside.sources.app_logs import log_records
 from quayside.sources.cdc import Feed, any_row_key
-from quayside.functions.time import day_end_ms
 
 
 def daily_dimension_tables(spark: SparkSession, feed: Feed, day) -> dict[str, DataFrame]:
