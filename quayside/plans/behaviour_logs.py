@@ -105,8 +105,13 @@ def route_counts(lines: DataFrame) -> DataFrame:
 
 
 def page_events(lines: DataFrame) -> DataFrame:
-    """Page-route records (no start object), repairs applied, repeats kept."""
-    return routed(log_events(lines)).where(F.col("route") == "page")
+    """Page-route records (no start object), repairs applied, repeats kept.
+
+    Selected straight from the repaired records: the display and action arrays
+    the full router explodes are not needed here.
+    """
+    r = repaired(log_events(lines)).where(F.col("start").isNull())
+    return r.select("recv_ms", "_arrival", "common", "page", "ts", "day", F.lit("page").alias("route"))
 
 
 # -- windowed traffic KPIs ----------------------------------------------------------

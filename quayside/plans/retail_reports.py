@@ -121,12 +121,21 @@ def repeat_purchase_by_brand(feed: Feed, day) -> DataFrame:
 
 
 def _order_stats(feed: Feed, day, keys: list[str]) -> DataFrame:
-    one = sums.user_sku_order_1d(feed, day).select("user_id", *keys, F.lit(1).alias("recent_days"),
-                                                   F.col("order_count_1d").alias("cnt"))
-    nd = sums.user_sku_order_nd(feed, day)
-    seven = nd.select("user_id", *keys, F.lit(7).alias("recent_days"), F.col("order_count_7d").alias("cnt"))
-    thirty = nd.select("user_id", *keys, F.lit(30).alias("recent_days"), F.col("order_count_30d").alias("cnt"))
-    allp = one.unionByName(seven).unionByName(thirty).where(F.col("cnt") > 0)
+    """Order lines and buyers per group for 1, 7 and 30 days from one pass over the 30-day
+    user-SKU rows: per pair the three counts, attributes as of the pair's latest day (the
+    run day whenever the pair has a 1-day count), then one row per period."""
+    d = parse_day(day)
+    daily = sums.user_sku_order_days(feed, shift_day(d, -29), d)
+    c = F.col("order_count_1d")
+    per_pair = daily.groupBy("user_id", "sku_id").agg(
+        F.sum(F.when(F.col("ds") == lit_date(d), c)).alias("c1"),
+        F.sum(F.when(F.col("ds") >= lit_date(shift_day(d, -6)), c)).alias("c7"),
+        F.sum(c).alias("c30"), F.max("ds").alias("ds"))
+    attrs = sums.sku_attributes_on(feed, per_pair.where(F.col("sku_id").isNotNull()), d)
+    j = per_pair.join(attrs, ["sku_id", "ds"], "left")
+    periods = F.explode(F.array(*[F.struct(F.lit(n).alias("recent_days"), F.col(col).alias("cnt"))
+                                  for n, col in ((1, "c1"), (7, "c7"), (30, "c30"))])).alias("p")
+    allp = j.select("user_id", *keys, periods).select("user_id", *keys, "p.*").where(F.col("cnt") > 0)
     out = allp.groupBy("recent_days", *keys).agg(F.sum("cnt").cast("bigint").alias("order_count"),
                                                  F.countDistinct("user_id").alias("order_user_count"))
     return out.select(lit_date(day).alias("dt"), F.col("recent_days").cast("int"), *keys, "order_count",
