@@ -87,20 +87,33 @@ def run_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
     return run_day_tables(spark, {k: _partition_col(v) for k, v in tables.items()}, out_dir, day)
 
 
+def _run_pinned(spark: SparkSession, base: str, out_dir: str, day, build) -> DataFrame:
+    """Run one layer with the day's table states computed once and shared by its tables."""
+    feed = feed_of(spark, base)
+    feed.pin(day)
+    try:
+        return run_tables(spark, build(feed), out_dir, day)
+    finally:
+        feed.unpin()
+
+
 def retail_daily_dimensions(spark: SparkSession, base: str, out_dir: str, day=DEFAULT_RUN_DAY) -> DataFrame:
-    return run_tables(spark, daily_dimension_tables(spark, feed_of(spark, base), day), out_dir, day)
+    return _run_pinned(spark, base, out_dir, day, lambda feed: daily_dimension_tables(spark, feed, day))
 
 
 def retail_daily_facts(spark: SparkSession, base: str, out_dir: str, day=DEFAULT_RUN_DAY) -> DataFrame:
-    return run_tables(spark, daily_fact_tables(feed_of(spark, base), log_records(spark, base), day), out_dir, day)
+    records = log_records(spark, base)
+    return _run_pinned(spark, base, out_dir, day, lambda feed: daily_fact_tables(feed, records, day))
 
 
 def retail_daily_summaries(spark: SparkSession, base: str, out_dir: str, day=DEFAULT_RUN_DAY) -> DataFrame:
-    return run_tables(spark, daily_summary_tables(feed_of(spark, base), log_records(spark, base), day), out_dir, day)
+    records = log_records(spark, base)
+    return _run_pinned(spark, base, out_dir, day, lambda feed: daily_summary_tables(feed, records, day))
 
 
 def retail_daily_reports(spark: SparkSession, base: str, out_dir: str, day=DEFAULT_RUN_DAY) -> DataFrame:
-    return run_tables(spark, daily_report_tables(feed_of(spark, base), log_records(spark, base), day), out_dir, day)
+    records = log_records(spark, base)
+    return _run_pinned(spark, base, out_dir, day, lambda feed: daily_report_tables(feed, records, day))
 
 
 # -- change-feed landing -------------------------------------------------------

@@ -153,6 +153,29 @@ class Feed:
         self.spark = spark
         self.base = base
         self.all = feed if feed is not None else read_feed(spark, base)
+        self._pinned: dict[int, DataFrame] = {}
+
+    # -- shared day states for jobs that read many tables of one day ---------
+    def pin(self, day) -> None:
+        """Compute the state of every table at the end of ``day`` in one aggregation
+        and keep it (memory, spilling to disk) until ``unpin``; ``state`` and
+        ``table`` for that day then read it instead of aggregating the feed per table."""
+        from pyspark import StorageLevel
+        until = day_end_ms(day)
+        if until in self._pinned:
+            return
+        win = (self.all.where(F.col("ts_ms") < F.lit(until)).withColumn("row_key", any_row_key())
+               .groupBy("db", "table_name", "row_key")
+               .agg(F.max_by(F.struct("op", "after", "ts_ms"), F.struct("ts_ms", "msg_offset")).alias("w")))
+        snap = win.where(F.col("w.op") != "d").select(
+            "db", "table_name", "row_key", F.col("w.after").alias("image"), F.col("w.ts_ms").alias("last_ts_ms"),
+            F.col("w.op").alias("last_op"))
+        self._pinned[until] = snap.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def unpin(self) -> None:
+        for snap in self._pinned.values():
+            snap.unpersist()
+        self._pinned.clear()
 
     # -- raw changes -------------------------------------------------------
     def changes(self, db: str, table: str, distinct: bool = True) -> DataFrame:
@@ -185,9 +208,12 @@ class Feed:
         Returns ``row_key, image, last_ts_ms, last_op`` for keys whose last
         change is not a delete.
         """
-        df = self.all.where((F.col("db") == db) & (F.col("table_name") == table))
         if until_ms is None and day is not None:
             until_ms = day_end_ms(day)
+        if until_ms in self._pinned:
+            return self._pinned[until_ms].where((F.col("db") == db) & (F.col("table_name") == table)) \
+                .select("row_key", "image", "last_ts_ms", "last_op")
+        df = self.all.where((F.col("db") == db) & (F.col("table_name") == table))
         if until_ms is not None:
             df = df.where(F.col("ts_ms") < F.lit(until_ms))
         win = (df.withColumn("row_key", row_key(db, table))
