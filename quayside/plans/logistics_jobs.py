@@ -80,7 +80,11 @@ def read_current(spark: SparkSession, out_dir: str, name: str) -> DataFrame | No
 
 def logistics_first_load(spark: SparkSession, base: str, out_dir: str, day=DEFAULT_RUN_DAY) -> DataFrame:
     feed = feed_of(spark, base)
-    return _load(spark, feed, out_dir, day, first_load_tables(feed, day))
+    feed.pin(day)
+    try:
+        return _load(spark, feed, out_dir, day, first_load_tables(feed, day))
+    finally:
+        feed.unpin()
 
 
 # -- daily forms -----------------------------------------------------------------
@@ -140,12 +144,14 @@ def daily_load_tables(spark: SparkSession, feed: Feed, out_dir: str, day) -> dic
 def logistics_daily_load(spark: SparkSession, base: str, out_dir: str, day=DEFAULT_RUN_DAY) -> DataFrame:
     """Daily load of D on top of the tables written for D-1 (first-loaded when absent)."""
     d = parse_day(day)
-    feed = feed_of(spark, base)
     if read_current(spark, out_dir, "parcel_process") is None:
-        _load(spark, feed_of(spark, base), out_dir, shift_day(d, -1), first_load_tables(feed, shift_day(d, -1)))
-    tables = daily_load_tables(spark, feed, out_dir, d)
-    # materialise before the new versions replace the ones they were derived from
-    return _load(spark, feed, out_dir, d, tables)
+        logistics_first_load(spark, base, out_dir, shift_day(d, -1))
+    feed = feed_of(spark, base)
+    feed.pin(d)
+    try:
+        return _load(spark, feed, out_dir, d, daily_load_tables(spark, feed, out_dir, d))
+    finally:
+        feed.unpin()
 
 
 def _scratch(spark, name):

@@ -129,6 +129,14 @@ def promotion_dashboard_job(spark: SparkSession, base: str, out_dir: str, day=DE
     """Detail, overview and totals as temporary views and tables, then a reconciliation
     of the layered totals against the direct ones; mismatches stop the job."""
     feed = feed_of(spark, base)
+    feed.pin(day)
+    try:
+        return _promotion_tables(spark, feed, out_dir, day, activity_type)
+    finally:
+        feed.unpin()
+
+
+def _promotion_tables(spark: SparkSession, feed: Feed, out_dir: str, day, activity_type) -> DataFrame:
     detail = promo_detail(feed, day, activity_type)
     detail.createOrReplaceTempView("promo_detail")
     overview = promo_overview(feed, day, activity_type)
