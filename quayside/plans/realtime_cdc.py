@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.time import as_long, as_money, biz_day_of_ms, biz_day_text, ms_to_ts
-from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
+from quayside.plans.common import DEFAULT_RUN_DAY, FEED_SQL, feed_of
 from quayside.sources.cdc import Feed, columns_of
 
 MINUTE = 60_000
@@ -459,3 +459,35 @@ def sku_order_window(feed: Feed, size_ms: int = 10_000, delay_ms: int = 0) -> Da
 
 cart_uu_window_from = _run(cart_uu_window)
 sku_order_window_from = _run(sku_order_window)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------------
+
+
+CART_ADD_FACT_SQL = f"""
+with {FEED_SQL},
+c as (select distinct op, before, after, source, ts_ms from feed where source['db'] = 'shop' and source['table'] = 'cart_info')
+select cast(after['id'] as bigint) id, cast(after['user_id'] as bigint) user_id, cast(after['sku_id'] as bigint) sku_id,
+  case when op in ('r', 'c') then cast(after['sku_num'] as bigint)
+       else cast(after['sku_num'] as bigint) - cast(before['sku_num'] as bigint) end sku_num, ts_ms ts
+from c
+where (op in ('r', 'c') and after['sku_num'] is not null)
+   or (op = 'u' and before['sku_num'] is not null and cast(after['sku_num'] as bigint) > cast(before['sku_num'] as bigint))
+"""
+
+COMMENT_FACT_SQL = f"""
+with {FEED_SQL},
+c as (select distinct op, after, ts_ms from feed
+      where source['db'] = 'shop' and source['table'] = 'comment_info' and op in ('r', 'c')),
+d as (select op, coalesce(after['dic_code'], before['dic_code']) code, after['dic_name'] name, ts_ms, msg_offset
+      from feed where source['db'] = 'shop' and source['table'] = 'base_dic'),
+named as (
+  select c.*, (select case when d.op = 'd' then null else d.name end from d
+               where d.code = c.after['appraise'] and d.ts_ms <= c.ts_ms
+               order by d.ts_ms desc, d.msg_offset desc limit 1) appraise_name
+  from c)
+select cast(after['id'] as bigint) id, cast(after['user_id'] as bigint) user_id, cast(after['sku_id'] as bigint) sku_id,
+  cast(after['order_id'] as bigint) order_id, after['appraise'] appraise, appraise_name, after['comment_txt'] comment_txt,
+  epoch_ms(cast(after['create_time'] as bigint)) create_time, ts_ms ts
+from named where appraise_name is not null
+"""
