@@ -47,10 +47,6 @@ def as_long(c) -> Column:
     return to_col(c).try_cast("bigint")
 
 
-def as_int(c) -> Column:
-    return to_col(c).try_cast("int")
-
-
 def as_money(c) -> Column:
     return to_col(c).try_cast("decimal(16,2)")
 
@@ -93,11 +89,6 @@ def biz_day_of_ts(c) -> Column:
     return biz_day_of_ms(F.unix_millis(to_col(c)))
 
 
-def biz_hour_of_ms(c) -> Column:
-    ms = to_col(c).try_cast("bigint")
-    return F.pmod(F.floor((ms + F.lit(BUSINESS_OFFSET_MS)) / F.lit(3_600_000)), F.lit(24)).cast("int")
-
-
 def biz_day_text(c, fmt: str = "yyyyMMdd") -> Column:
     """Business day of an epoch-ms value rendered as text."""
     return F.date_format(biz_day_of_ms(c), fmt)

@@ -62,7 +62,3 @@ def run_day_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
         n = overwrite_partitions(df, f"{out_dir}/{name}")
         rows.append((name, parse_day(day), n))
     return spark.createDataFrame(rows, DAY_COUNT_SCHEMA)
-
-
-def with_literal_key(df: DataFrame, name: str = "_one") -> DataFrame:
-    return df.withColumn(name, F.lit(1))

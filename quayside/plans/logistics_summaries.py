@@ -58,10 +58,6 @@ def attach_organisation(df: DataFrame, feed: Feed, day, district_col: str = "sen
     return j.drop("_org_region", "_d", "_c", "_p")
 
 
-def _per_order_amount(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy("order_id", *keys).agg(F.max("amount").alias("amount"))
-
-
 def _nd(daily: DataFrame, day, keys: list[str], measures: list[str]) -> DataFrame:
     """7- and 30-day sums of a daily table, one row per key and period present in the range."""
     d = parse_day(day)

@@ -131,3 +131,34 @@ def test_shop_serving_table_upserts_by_key(spark, sf_dir, tmp_path):
     second = shop_service.shop_performance_job(spark, sf_dir, out, 1)
     assert first.count() == second.count() == first.select("stt", "product_id", "dimension").distinct().count()
     assert spark.read.parquet(f"{out}/quarantine").count() > 0
+
+
+def test_bucket_writers_write_every_line_once(spark, lines, tmp_path):
+    hashed, daily = str(tmp_path / "hash"), str(tmp_path / "day")
+    logs.write_hash_buckets(lines, hashed)
+    logs.write_day_buckets(lines, daily)
+    per_bucket = {r.bucket_name: r["sum(line_count)"] for r in
+                  logs.hash_bucket_counts(lines).groupBy("bucket_name").sum("line_count").collect()}
+    written = {r.bucket_name: r["count"] for r in spark.read.parquet(hashed).groupBy("bucket_name").count().collect()}
+    assert {f"{int(k):04d}": v for k, v in written.items()} == per_bucket
+    day_counts = {r.bucket: r.line_count for r in logs.day_bucket_counts(lines).collect()}
+    written_days = {str(r.bucket): r["count"] for r in spark.read.parquet(daily).groupBy("bucket").count().collect()}
+    assert written_days == day_counts
+
+
+def test_audit_log_upsert_is_idempotent(spark, sf_dir, tmp_path):
+    from quayside.plans import retail_jobs
+    from quayside.plans.common import feed_of
+    table = str(tmp_path / "audit")
+    first = retail_jobs.upsert_audit_log(spark, sf_dir, table)
+    second = retail_jobs.upsert_audit_log(spark, sf_dir, table)
+    direct = retail_jobs.cdc_audit_log(feed_of(spark, sf_dir))
+    assert first.count() == second.count() == direct.count() == direct.select("id").distinct().count()
+    assert second.exceptAll(direct).count() == 0
+
+
+def test_latest_per_key(spark):
+    from quayside.operators.ranking import latest_per_key
+    df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (2, 1, "c"), (2, 1, "d")], "k int, t int, v string")
+    got = {r.k: r.v for r in latest_per_key(df, ["k"], [F.col("t"), F.col("v")]).collect()}
+    assert got == {1: "b", 2: "d"}
