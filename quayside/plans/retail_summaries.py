@@ -82,6 +82,7 @@ def user_sku_order_nd(feed: Feed, day) -> DataFrame:
     daily = user_sku_order_days(feed, shift_day(d, -29), d)
     in7 = F.col("ds") >= lit_date(shift_day(d, -6))
     aggs = []
+
     def kind(m):
         return "bigint" if m in ("order_count", "order_num") else "decimal(16,2)"
 
