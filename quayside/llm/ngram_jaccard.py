@@ -6,7 +6,9 @@ share, given their sizes:
 * **Small sets** list all subsets of exactly that size. Two of them that have a
   subset in common are similar, so no pair is ever compared.
 * **Large sets** are found by inverted lists. Only the rarest elements of a set
-  are listed: if two sets are similar, they share one of those. The members of
+  are listed: if two sets are similar, they share one of those. A first round
+  with estimated counts lists some more, and finds the sets that meet others as
+  often as similar sets must; a second one lists those by exact counts. The members of
   a list are compared with its most central member only; pairs that are still
   in different components afterwards, and whose places in the list leave room
   for enough shared elements, are compared one by one. A group of thousands of
@@ -36,6 +38,8 @@ from quayside.session import ship_package
 
 SLOT_BITS = 20
 BLOCKS = 16
+MARGIN = 5
+"""Percent of a set's elements listed beyond those that similar sets must meet in at all."""
 COMPARISON_COST = 90
 """Rows written and shuffled that cost as much as comparing two sets by their elements."""
 
@@ -66,15 +70,15 @@ def _node(elements: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
-def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and sorted distinct n-grams of every text of a batch."""
+def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    """Sorted distinct n-grams of every text of a batch."""
     words, at = words_of(batch.column("text"), lower=True)
     for i in range(batch.num_rows):
-        yield i, np.unique(shingles(words[at[i]:at[i + 1]], width))
+        yield np.unique(shingles(words[at[i]:at[i + 1]], width))
 
 
-def _slots(elements: np.ndarray) -> np.ndarray:
-    return (elements >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -101,33 +105,32 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
     rarity = _rarity(scanned.where("block is not null").select("block", "counts"))
 
     listed = texts.mapInArrow(_postings(width, percent, limit, spark.sparkContext.broadcast(rarity)),
-                              "key long, node long, n int, place int, other int")
+                              "key long, node long, n int, other int")
     in_list = Window.partitionBy("key")
-    by_place = in_list.orderBy("place", "node")
-    shared = stored(
-        listed.withColumns({
-            "hub": F.first(F.struct("node", "n", "place")).over(by_place),
-            "least_n": F.min("n").over(in_list), "most_n": F.max("n").over(in_list),
-            "several": F.min("node").over(in_list) != F.max("node").over(in_list)})
-        .where("several").drop("several"), "shared-lists")
+    met = stored(
+        listed.withColumns({"hub": F.min("node").over(in_list), "last": F.max("node").over(in_list),
+                            "least_n": F.min("n").over(in_list), "most_n": F.max("n").over(in_list)})
+        .where("hub <> last").select("node", "n", "other", *[F.when(F.col("other") > 0, F.col(c)).alias(c)
+                                                             for c in ("hub", "least_n", "most_n")]), "met-in-lists")
 
     # A subset stands for two sizes of sets; those that have it are similar as soon as both sizes are there.
-    subset_links = (shared.where("other > 0 and (n = other or least_n < most_n) and node <> hub.node")
-                    .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
-    lists = shared.where("other = 0")
-
-    representatives = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    links = (met.where("other > 0 and (n = other or least_n < most_n) and node <> hub")
+             .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+
+    # Similar sets meet in one list more than the margin of the smaller of them.
+    close = (met.where("other = 0").groupBy("node", "n").count()
+             .where(f"count > floor(ceil({percent} * n / 100) * {MARGIN} / 100)").select("node"))
+    sets = _elements(texts, members, close, width)
+    lists = _rarest_first(sets, percent)
     room = f"{100 + percent} * least(n - place, hub.n - hub.place) >= {percent} * (n + hub.n)"
-    central = (lists.where("node <> hub.node").where(room)
-               .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
-    central = stored(central, "hub-pairs")
-    first_links = stored(_similar(central, texts, representatives, width, percent).unionAll(subset_links), "links")
-    roots = stored(connected_components(first_links), "roots")
-
-    rest = stored(_open_pairs(lists, roots, percent).join(central, ["a", "b"], "left_anti"), "open-pairs")
-    more = stored(_similar(rest, texts, representatives, width, percent), "links")
+    central = stored(lists.where("node <> hub.node").where(room)
+                     .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "central-pairs")
+    links = stored(_similar(central, sets, percent).unionAll(links), "links")
+    roots = stored(connected_components(links), "roots")
+    rest = _open_pairs(lists, roots, percent).join(central, ["a", "b"], "left_anti")
+    more = stored(_similar(rest, sets, percent), "links")
     if not more.isEmpty():
-        roots = stored(connected_components(first_links.unionAll(more)), "roots")
+        roots = stored(connected_components(links.unionAll(more)), "roots")
 
     rooted = (members.join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
@@ -138,20 +141,20 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def _scan(width: int):
-    """Node and size of every set; then how often each slot of hash values was seen."""
+    """Node and size of every set; then how often each slot was seen."""
     def run(batches):
         seen = np.zeros(1 << SLOT_BITS, dtype=np.uint32)
         known: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
                 nodes, sizes = [], []
-                for _, elements in _sets(part, width):
+                for elements in _sets(part, width):
                     node = _node(elements)
                     nodes.append(node)
                     sizes.append(len(elements))
                     if node not in known:
                         known.add(node)
-                        seen[_slots(elements)] += 1
+                        np.add.at(seen, _slots(elements), np.uint32(1))
                 k = len(nodes)
                 yield _batch(doc_id=part.column("doc_id").cast(pa.int64()), node=pa.array(nodes, pa.int64()),
                              n=pa.array(sizes, pa.int32()), block=pa.nulls(k, pa.int32()),
@@ -171,8 +174,8 @@ def _batch(**columns) -> pa.RecordBatch:
 def _rarity(counts: DataFrame) -> np.ndarray:
     """A rank from 0 (rare) to 63 for each slot, from the counts of all tasks.
 
-    It only orders elements, so that lists of common ones stay out of use;
-    results don't depend on it. Its size is fixed: one byte for each slot.
+    It only orders elements, so that lists of common passages stay out of use;
+    results don't depend on it. Its size is fixed: one byte a slot.
     """
     def add(batches):
         total: dict[int, np.ndarray] = {}
@@ -202,26 +205,25 @@ def _postings(width: int, percent: int, limit: int, rarity):
         known: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
-                keys, nodes, sizes, places, others = [], [], [], [], []
-                for _, elements in _sets(part, width):
+                keys, nodes, sizes, others = [], [], [], []
+                for elements in _sets(part, width):
                     n, node = len(elements), _node(elements)
                     if n == 0 or node in known:
                         continue
                     known.add(node)
                     found = [(subsets, m) for m, subsets in _subset_keys(elements, percent, limit)]
                     if 100 * n >= percent * (limit + 1):
-                        listed = np.sort(rank[_slots(elements)] | (elements >> np.uint64(6)))
-                        found.append((listed[:n - -(-percent * n // 100) + 1], 0))
+                        listed = np.sort(rank[_slots(elements)] | elements >> np.uint64(6))
+                        found.append((listed[:n - -(-percent * n // 100) + 1 + MARGIN * n // 100], 0))
                     for key, other in found:
                         k = len(key)
                         keys.append(key.view(np.int64))
                         nodes.append(np.full(k, node, dtype=np.int64))
                         sizes.append(np.full(k, n, dtype=np.int32))
-                        places.append(np.zeros(k, np.int32) if other else np.arange(k, dtype=np.int32))
                         others.append(np.full(k, other, dtype=np.int32))
                 if keys:
                     yield _batch(**{name: pa.array(np.concatenate(values)) for name, values in (
-                        ("key", keys), ("node", nodes), ("n", sizes), ("place", places), ("other", others))})
+                        ("key", keys), ("node", nodes), ("n", sizes), ("other", others))})
     return run
 
 
@@ -239,30 +241,53 @@ def _subset_keys(elements: np.ndarray, percent: int, limit: int) -> Iterator[tup
             yield m, mix(sums + np.uint64(low * 1_000_003 + high))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, representatives: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets are similar, by comparing all their elements."""
-    def elements(batches):
+def _elements(texts: DataFrame, members: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """All elements of the wanted nodes' sets, each set read from one of the texts that have it."""
+    def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [s for _, s in _sets(part, width)]
+                found = list(_sets(part, width))
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
                 yield _batch(node=pa.array([_node(s) for s in found], pa.int64()),
                              elements=pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
 
-    # A null id is an id here: rows without one are looked up like all others.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Null counts as an id here, and an id may stand for several texts: the node decides in the end.
+    wanted = stored(wanted, "wanted-sets")
     null_id = F.lit(-(1 << 63)).cast("long")
-    ids = stored(representatives.join(wanted, "node").select(F.coalesce("doc_id", null_id).alias("id")).distinct(),
-                 "wanted-ids")
-    sets = (texts.withColumn("id", F.coalesce("doc_id", null_id)).join(sent_if_small(ids), "id", "left_semi")
-            .select("text").mapInArrow(elements, "node long, elements array<long>"))
-    sets = stored(sets.join(sent_if_small(wanted), "node", "left_semi").dropDuplicates(["node"]), "compared-sets")
+    ids = (members.join(sent_if_small(wanted), "node", "left_semi").groupBy("node")
+           .agg(F.coalesce(F.min("doc_id"), null_id).alias("id")).select("id").distinct())
+    found = (texts.join(sent_if_small(stored(ids, "wanted-ids")), F.coalesce("doc_id", null_id) == F.col("id"),
+                        "left_semi")
+             .select("text").mapInArrow(run, "node long, elements array<long>"))
+    return stored(found.join(sent_if_small(wanted), "node", "left_semi"), "compared-sets")
+
+
+def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists of the sets' rarest elements by exact counts, with each list's most central member.
+
+    What a copy changed is rare and comes first, so an element's ``place`` in
+    its set says how much the set has of its own: little in a central member.
+    """
+    in_list = Window.partitionBy("key")
+    in_set = Window.partitionBy("node")
+    lists = (sets.select("node", F.size("elements").alias("n"), F.explode("elements").alias("key"))
+             .withColumn("sets", F.count("*").over(in_list)).where("sets > 1")
+             .withColumn("place", (F.col("n") - F.count("*").over(in_set)
+                                   + F.row_number().over(in_set.orderBy("sets", "key")) - 1).cast("int"))
+             .where(f"100 * place <= {100 - percent} * n").drop("sets"))
+    return stored(lists.withColumns({
+        "hub": F.first(F.struct("node", "n", "place")).over(in_list.orderBy("place", "node")),
+        "least_n": F.min("n").over(in_list)}), "lists")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sets are similar, by comparing all their elements."""
     first = sets.select(F.col("node").alias("a"), F.col("elements").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(second, "b").join(first, "a")
-            .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
+            .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b").distinct())
 
 
 def _open_pairs(lists: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
