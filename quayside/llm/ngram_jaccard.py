@@ -140,6 +140,24 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
                     F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of similar ones, that with the smallest id.
+
+    Texts without words and rows without an id stay. Repeated rows of one id and text leave one.
+    """
+    groups = stored(similarity_components(docs, width, percent), "document-groups")
+    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar-documents")
+    kept = docs.join(sent_if_small(others), "doc_id", "left_anti")
+    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+                      .select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    again = sent_if_small(repeated)
+    return (kept.join(again, "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(kept.join(again, "doc_id", "left_semi").select(*docs.columns)
+                         .dropDuplicates(["doc_id", "text"])))
+
+
 def _scan(width: int):
     """Node and size of every set; then how often each slot was seen."""
     def run(batches):

@@ -138,6 +138,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     return plain.mapInArrow(run, plain.withColumn("toxicity", F.lit(0.0)).schema)
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
+    """``docs`` without the texts that score ``limit`` or more."""
+    return score_toxicity(docs, labels).where(F.col("toxicity") < limit).select(*docs.columns)
+
+
 def document_toxicity(spark, base: str) -> DataFrame:
     """Toxicity of every document, and whether its label was kept from the training."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
