@@ -24,12 +24,15 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def _with_shingles(df: DataFrame, width: int) -> DataFrame:
     """Adds ``shingles``: hashes of each ``width`` words in a row, or of all words of a shorter text."""
     plain = F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER)
-    words = df.withColumn("words", F.array_remove(F.split(plain, r"[\x20\x09-\x0D]+"), ""))
-    n = F.size("words")
-    runs = F.transform(F.sequence(F.lit(1), n - width + 1), lambda i: F.xxhash64(
-        *[F.element_at("words", i + k) for k in range(width)]))
-    return words.withColumn("shingles", F.when(n >= width, runs).when(n > 0, F.array(F.xxhash64("words")))
-                            .otherwise(F.array().cast("array<bigint>"))).drop("words")
+    words = F.array_remove(F.split(plain, r"[\x20\x09-\x0D]+"), "")
+
+    def runs(w: Column) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.size(w) - width), lambda i: F.xxhash64(*[w[i + k] for k in range(width)]))
+        return F.when(F.size(w) >= width, each).when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(
+            F.array().cast("array<bigint>"))
+
+    # As a variable of the outer function the words are split once, not for each shingle.
+    return df.withColumn("shingles", F.transform(F.array(words), runs)[0])
 
 
 def _needed(n: Column, percent: int) -> Column:
