@@ -31,21 +31,28 @@ KINDS = {
     "hex": r"[0-9a-f]{32,}",
     # weak, as are assigned values of under 8 characters, told as "short"
     "client": r"""\b(?:user(?:name)?|login|account|client_?id|access_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}""",
-    "opaque": r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])",
+    "opaque": r"[A-Za-z0-9+/]{40,}",
     "endpoint": r"""\b(?:https?|ftp|jdbc:[a-z]+|mongodb|redis|amqp)://[^\s"'<>]{4,}""",
 }
 _CLEAR = ["assign", "access", "hex"]
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Every match of a kind in order: lengths of the text before it (since the last one) and of itself."""
-    pattern = F.lit(KINDS[kind])
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, KINDS[kind], -1)
-    strong = (lambda m: F.length(F.regexp_replace(m, "^" + _NAMED, "")) >= 8) if kind == "assign" else (
-        lambda m: F.lit(kind in _CLEAR))
-    return F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, m: F.struct(
-        F.lit(kind).alias("kind"), F.length(gap).alias("gap"), F.length(m).alias("size"), strong(m).alias("clear")))
+    """Every match of a kind in order: lengths of the text before it (since the last one) and of itself.
+
+    Splitting at the matches gives one piece more than there are matches; its
+    entry is null. An opaque string is of interest if it has 40 characters of all sorts.
+    """
+    def clear(m: Column) -> Column:
+        return F.length(F.regexp_replace(m, "^" + _NAMED, "")) >= 8 if kind == "assign" else F.lit(kind in _CLEAR)
+
+    def wanted(m: Column) -> Column:
+        return (F.length(m) == 40) & m.rlike("[0-9]") & m.rlike("[A-Z]") & m.rlike("[a-z]") if kind == "opaque" else F.lit(True)
+
+    found = F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0))
+    return F.zip_with(F.split(text, KINDS[kind], -1), found, lambda gap, m: F.when(m.isNotNull(), F.struct(
+        F.lit(kind).alias("kind"), F.length(gap).alias("gap"), F.length(m).alias("size"), clear(m).alias("clear"),
+        wanted(m).alias("wanted"))))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -57,15 +64,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_key"),
-                       F.filter(F.concat(*[F.transform(_matches(text, k), lambda m, i: F.struct(
-                           m.kind.alias("kind"), i.alias("i"), m.gap.alias("gap"), m["size"].alias("size"),
-                           m.clear.alias("clear"))) for k in KINDS]), lambda m: m.kind.isNotNull()).alias("found"))
+                       F.filter(F.concat(*[_matches(text, k) for k in KINDS]), lambda m: m.isNotNull()).alias("found"))
     # Row numbers are drawn once: later steps read them from the files.
     rows = stored(rows, "secret-matches")
-    one_kind = Window.partitionBy("row", "m.kind").orderBy("m.i")
-    parts = (rows.select("row", F.posexplode("found").alias("_", "m"))
+    one_kind = Window.partitionBy("row", "m.kind").orderBy("at")
+    parts = (rows.select("row", F.posexplode("found").alias("at", "m"))
              .withColumn("end", F.sum(F.col("m.gap") + F.col("m.size")).over(one_kind))
-             .select("row", (F.col("end") - F.col("m.size")).alias("start"), "end", F.col("m.clear").alias("clear"),
+             .where("m.wanted").select("row", (F.col("end") - F.col("m.size")).alias("start"), "end", F.col("m.clear").alias("clear"),
                      F.when((F.col("m.kind") == "assign") & ~F.col("m.clear"), "short").otherwise(F.col("m.kind"))
                      .alias("kind")))
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
