@@ -276,8 +276,8 @@ def day_bucket_counts(lines: DataFrame) -> DataFrame:
 
 
 def write_day_buckets(lines: DataFrame, out_dir: str) -> None:
-    day_bucket(lines).select("recv_ms", "line", "bucket").write.mode("overwrite") \
-        .option("maxRecordsPerFile", 1_000_000).partitionBy("bucket").parquet(out_dir)
+    day_bucket(lines).select("recv_ms", "line", F.col("bucket").alias("day")).write.mode("overwrite") \
+        .option("maxRecordsPerFile", 1_000_000).partitionBy("day").parquet(out_dir)
 
 
 # -- entry points taking (spark, base) ------------------------------------------------

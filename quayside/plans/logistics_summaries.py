@@ -220,7 +220,7 @@ def shift_transport_nd(feed: Feed, day) -> DataFrame:
     tags = F.array(*[F.when(F.col("ds") >= lit_date(shift_day(d, -(n - 1))), F.lit(n)) for n in ND_PERIODS])
     x = t.withColumn("recent_days", F.explode(F.array_compact(tags)))
     late = F.col("actual_end_time") > (F.col("actual_start_time") + F.make_dt_interval(mins=F.col("estimated_time")))
-    per = x.groupBy("shift_id", "start_org_id", "recent_days").agg(
+    per = x.groupBy("shift_id", "recent_days").agg(
         F.count(F.lit(1)).alias("trans_finish_count"),
         F.sum("actual_distance").cast("decimal(16,2)").alias("trans_finish_distance"),
         F.sum("finish_dur_sec").cast("bigint").alias("trans_finish_dur_sec"),
@@ -229,10 +229,10 @@ def shift_transport_nd(feed: Feed, day) -> DataFrame:
     org = _t(feed, day, "dim_organ").select(F.col("id").alias("_org"), "org_level", "region_id")
     reg = _regions(feed, day).select(F.col("rid").alias("_r"), F.col("rparent").alias("_rparent"))
     shift = _t(feed, day, "dim_shift").select(F.col("id").alias("_shift"), "line_id", "line_name", "driver1_emp_id",
-                                        "driver2_emp_id", F.col("truck_id").alias("_shift_truck"))
+                                        "driver2_emp_id", F.col("truck_id").alias("_shift_truck"), "start_org_id")
     truck = _t(feed, day, "dim_truck").select(F.col("id").alias("_truck"), "truck_model_type")
-    j = (per.join(org, per["start_org_id"] == org["_org"], "left").join(reg, F.col("region_id") == reg["_r"], "left")
-         .join(shift, per["shift_id"] == shift["_shift"], "left")
+    j = (per.join(shift, per["shift_id"] == shift["_shift"], "left")
+         .join(org, F.col("start_org_id") == org["_org"], "left").join(reg, F.col("region_id") == reg["_r"], "left")
          .join(truck, F.col("_shift_truck") == truck["_truck"], "left"))
     city = F.when(F.col("org_level") == 1, F.col("region_id")).otherwise(F.col("_rparent"))
     return j.select("shift_id", F.col("recent_days").cast("int"), city.alias("city_id"), "line_id", "line_name",

@@ -136,6 +136,10 @@ def any_row_key() -> Column:
             .otherwise(k("id")))
 
 
+# A change without an after image says nothing about its row, unless it deletes it.
+HAS_STATE = "op = 'd' or after is not null"
+
+
 def read_feed(spark: SparkSession, base: str) -> DataFrame:
     """Both change feeds as one DataFrame with ``db`` and ``table_name`` lifted."""
     frames = [spark.read.schema(ENVELOPE).parquet(f"{base}/{name}.parquet") for name in FEED_TABLES]
@@ -164,7 +168,7 @@ class Feed:
         until = day_end_ms(day)
         if until in self._pinned:
             return
-        win = (self.all.where(F.col("ts_ms") < F.lit(until)).withColumn("row_key", any_row_key())
+        win = (self.all.where(HAS_STATE).where(F.col("ts_ms") < F.lit(until)).withColumn("row_key", any_row_key())
                .groupBy("db", "table_name", "row_key")
                .agg(F.max_by(F.struct("op", "after", "ts_ms"), F.struct("ts_ms", "msg_offset")).alias("w")))
         snap = win.where(F.col("w.op") != "d").select(
@@ -213,7 +217,7 @@ class Feed:
         if until_ms in self._pinned:
             return self._pinned[until_ms].where((F.col("db") == db) & (F.col("table_name") == table)) \
                 .select("row_key", "image", "last_ts_ms", "last_op")
-        df = self.all.where((F.col("db") == db) & (F.col("table_name") == table))
+        df = self.all.where(HAS_STATE).where((F.col("db") == db) & (F.col("table_name") == table))
         if until_ms is not None:
             df = df.where(F.col("ts_ms") < F.lit(until_ms))
         win = (df.withColumn("row_key", row_key(db, table))
@@ -251,7 +255,7 @@ class Feed:
         from pyspark.sql import Window
 
         from quayside.functions.time import OPEN_END, biz_day_of_ms
-        df = self.all.where((F.col("db") == db) & (F.col("table_name") == table))
+        df = self.all.where(HAS_STATE).where((F.col("db") == db) & (F.col("table_name") == table))
         if until_day is not None:
             df = df.where(F.col("ts_ms") < F.lit(day_end_ms(until_day)))
         df = df.withColumn("row_key", row_key(db, table))

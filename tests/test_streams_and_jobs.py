@@ -142,7 +142,7 @@ def test_bucket_writers_write_every_line_once(spark, lines, tmp_path):
     written = {r.bucket_name: r["count"] for r in spark.read.parquet(hashed).groupBy("bucket_name").count().collect()}
     assert {f"{int(k):04d}": v for k, v in written.items()} == per_bucket
     day_counts = {r.bucket: r.line_count for r in logs.day_bucket_counts(lines).collect()}
-    written_days = {str(r.bucket): r["count"] for r in spark.read.parquet(daily).groupBy("bucket").count().collect()}
+    written_days = {str(r.day): r["count"] for r in spark.read.parquet(daily).groupBy("day").count().collect()}
     assert written_days == day_counts
 
 
