@@ -34,6 +34,27 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
         .drop("_pid", "_mono", "_pos", "_off")
 
 
+def exact_percentiles(df: DataFrame, column: str, shares: list[float]) -> list[float | None]:
+    """Exact percentiles of a numeric column, interpolated between neighbours; None without values.
+
+    Values are ranked with ``global_row_number``, so no task sees all of them; the
+    driver gets two rows for each share.
+    """
+    ranked = global_row_number(df.select(F.col(column).cast("double").alias("v")).where("v is not null"), [F.col("v")], "n")
+    count = ranked.count()
+    if not count:
+        return [None] * len(shares)
+    places = [share * (count - 1) for share in shares]
+    wanted = {int(p) + k for p in places for k in (1, 2)}
+    at = {r.n: r.v for r in ranked.where(F.col("n").isin(*wanted)).distinct().collect()}
+
+    def value(p: float) -> float:
+        low = int(p)
+        return at[low + 1] if p == low else (low + 1 - p) * at[low + 1] + (p - low) * at[low + 2]
+
+    return [value(p) for p in places]
+
+
 def rank_within(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
     """Row number within each group without sorting a whole group in one task.
 

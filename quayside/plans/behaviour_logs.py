@@ -10,12 +10,13 @@ left to adaptive execution, which splits the skewed device's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.keywords import dictionary_from_names, keyword_splitter
+from quayside.functions.keywords import keyword_splitter
 from quayside.functions.time import biz_day_of_ms
-from quayside.operators.arrival import on_time_windows, window_columns
+from quayside.operators.arrival import window_columns, with_windows
+from quayside.operators.word_search import words_in_texts
 from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
 from quayside.sources.app_logs import log_lines, parse_lines
 from quayside.sources.cdc import Feed
@@ -119,87 +120,96 @@ def page_events(lines: DataFrame) -> DataFrame:
 ARRIVAL = ["recv_ms", "_arrival"]
 
 
-def _first_of_day(df: DataFrame, keys: list, order: list[str]) -> DataFrame:
-    """Flag rows that are their key's first of the day (one per key and day)."""
-    firsts = df.groupBy(*keys, "day").agg(F.min_by(F.struct(*order), F.struct(*order)).alias("_f"))
-    j = df.join(firsts, [*keys, "day"], "left")
-    same = F.lit(True)
-    for c in order:
-        same = same & F.col(c).eqNullSafe(F.col(f"_f.{c}"))
-    return j.withColumn("_first", same).drop("_f")
+def _page_windows(lines: DataFrame, size_ms: int, delay_ms: int, **columns) -> DataFrame:
+    """Page records as narrow rows (``ts``, ``day``, arrival order and ``columns``) with their windows."""
+    slim = page_events(lines).select("ts", "day", *ARRIVAL, *[c.alias(name) for name, c in columns.items()])
+    return with_windows(slim, ARRIVAL, "ts", size_ms, delay_ms)
+
+
+def _first_of_day(df: DataFrame, keys: list[str], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of each key's first record of each day, by event time, then arrival."""
+    return df.groupBy(*keys, "day").agg(F.min_by(F.struct(*keep), F.struct("ts", *ARRIVAL)).alias("_f")) \
+        .select(*keys, "day", "_f.*")
 
 
 def traffic_window(lines: DataFrame, size_ms: int = 10_000, delay_ms: int = 3_000) -> DataFrame:
-    pages = page_events(lines).withColumn("mid", F.col("common.mid"))
-    flagged = _first_of_day(pages.where(F.col("mid").isNotNull()), ["mid"], ["ts", "recv_ms", "_arrival"]) \
-        .unionByName(pages.where(F.col("mid").isNull()).withColumn("_first", F.lit(False)))
-    w = on_time_windows(flagged, ARRIVAL, "ts", size_ms, delay_ms)
-    keys = [F.col("common.vc").alias("vc"), F.col("common.ch").alias("ch"), F.col("common.ar").alias("ar"),
-            F.col("common.is_new").alias("is_new")]
-    last = F.col("page.last_page_id")
-    out = w.groupBy("_stt", "_edt", *keys).agg(
-        F.sum(F.when(F.col("_first"), 1).otherwise(0)).cast("bigint").alias("uv_ct"),
-        F.sum(F.when(last.isNull() | (last == ""), 1).otherwise(0)).cast("bigint").alias("sv_ct"),
-        F.count(F.lit(1)).alias("pv_ct"),
-        F.coalesce(F.sum("page.during_time"), F.lit(0)).cast("bigint").alias("dur_sum"))
-    return out.select(*window_columns(), "vc", "ch", "ar", "is_new", "uv_ct", "sv_ct", "pv_ct", "dur_sum")
+    common, page = F.col("common"), F.col("page")
+    keys = ["vc", "ch", "ar", "is_new"]
+    pages = _page_windows(lines, size_ms, delay_ms, mid=common.mid, last=page.last_page_id, during=page.during_time,
+                          **{k: common[k] for k in keys})
+    # First visits are added as rows of their own, so no join meets a device with very many records.
+    firsts = _first_of_day(pages.where("mid is not null"), ["mid"], ["_stt", "_edt", "_late", *keys])
+    none = F.lit(0).cast("bigint")
+    rows = pages.where("not _late").select(
+        "_stt", "_edt", *keys, none.alias("uv"), F.when(F.coalesce("last", F.lit("")) == "", 1).otherwise(0).alias("sv"),
+        F.lit(1).alias("pv"), F.col("during").alias("dur")).unionByName(firsts.where("not _late").select(
+            "_stt", "_edt", *keys, F.lit(1).cast("bigint").alias("uv"), F.lit(0).alias("sv"), F.lit(0).alias("pv"),
+            F.lit(None).cast(pages.schema["during"].dataType).alias("dur")))
+    out = rows.groupBy("_stt", "_edt", *keys).agg(
+        F.sum("uv").alias("uv_ct"), F.sum("sv").alias("sv_ct"), F.sum("pv").alias("pv_ct"),
+        F.coalesce(F.sum("dur"), F.lit(0)).cast("bigint").alias("dur_sum"))
+    return out.select(*window_columns(), *keys, "uv_ct", "sv_ct", "pv_ct", "dur_sum")
 
 
 def home_detail_uv_window(lines: DataFrame, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
-    pages = page_events(lines).where(F.col("common.mid").isNotNull() & F.col("page.page_id").isin("home", "good_detail")) \
-        .withColumn("mid", F.col("common.mid")).withColumn("pid", F.col("page.page_id"))
-    flagged = _first_of_day(pages, ["mid", "pid"], ["ts", "recv_ms", "_arrival"]).where("_first")
-    w = on_time_windows(flagged, ARRIVAL, "ts", size_ms, delay_ms)
-    out = w.groupBy("_stt", "_edt").agg(
+    pages = _page_windows(lines, size_ms, delay_ms, mid=F.col("common.mid"), pid=F.col("page.page_id"))
+    seen = pages.where(F.col("mid").isNotNull() & F.col("pid").isin("home", "good_detail"))
+    firsts = _first_of_day(seen, ["mid", "pid"], ["_stt", "_edt", "_late"]).where("not _late")
+    out = firsts.groupBy("_stt", "_edt").agg(
         F.sum(F.when(F.col("pid") == "home", 1).otherwise(0)).cast("bigint").alias("home_uv_ct"),
         F.sum(F.when(F.col("pid") == "good_detail", 1).otherwise(0)).cast("bigint").alias("good_detail_uv_ct"))
     return out.select(*window_columns(), "home_uv_ct", "good_detail_uv_ct")
 
 
 def login_window(lines: DataFrame, size_ms: int = 1_000, delay_ms: int = 0) -> DataFrame:
-    last = F.col("page.last_page_id")
-    logins = page_events(lines).where(F.col("common.uid").isNotNull() & (last.isNull() | last.isin("", "login"))) \
-        .withColumn("uid", F.col("common.uid"))
-    firsts = _first_of_day(logins, ["uid"], ["ts", "recv_ms", "_arrival"]).where("_first")
-    prev_day = F.lag("day").over(Window.partitionBy("uid").orderBy("day"))
-    firsts = firsts.withColumn("_prev_day", prev_day)
-    w = on_time_windows(firsts, ARRIVAL, "ts", size_ms, delay_ms)
-    back = F.col("_prev_day").isNotNull() & (F.datediff(F.col("day"), F.col("_prev_day")) >= 8)
-    out = w.groupBy("_stt", "_edt").agg(F.sum(F.when(back, 1).otherwise(0)).cast("bigint").alias("back_ct"),
-                                        F.count(F.lit(1)).alias("uu_ct"))
-    return out.where(F.col("uu_ct") > 0).select(*window_columns(), "back_ct", "uu_ct")
-
-
-def catalogue_dictionary(feed: Feed, day=DEFAULT_RUN_DAY) -> list[str]:
-    """Segmentation dictionary: category names of all levels and brand names."""
+    pages = _page_windows(lines, size_ms, delay_ms, uid=F.col("common.uid"), last=F.col("page.last_page_id"))
+    logins = pages.where(F.col("uid").isNotNull() & F.coalesce("last", F.lit("")).isin("", "login"))
+    firsts = _first_of_day(logins, ["uid"], ["_stt", "_edt", "_late"])
+    previous = F.lag("day").over(Window.partitionBy("uid").orderBy("day"))
+    back = F.coalesce(F.datediff("day", previous) >= 8, F.lit(False))
+    out = firsts.withColumn("_back", back).where("not _late").groupBy("_stt", "_edt").agg(
+        F.sum(F.col("_back").cast("int")).cast("bigint").alias("back_ct"), F.count(F.lit(1)).alias("uu_ct"))
+    return out.select(*window_columns(), "back_ct", "uu_ct")
+
+
+def catalogue_dictionary(feed: Feed, day=DEFAULT_RUN_DAY) -> DataFrame:
+    """Segmentation dictionary (``word``): category names of all levels and brand names."""
     names = None
     for table, col in (("base_category1", "name"), ("base_category2", "name"), ("base_category3", "name"),
                        ("base_trademark", "tm_name")):
         part = feed.shop(table, day).select(F.col(col).alias("word"))
         names = part if names is None else names.unionByName(part)
-    return dictionary_from_names(names)
+    return names.where(F.length("word") >= 2).distinct()
+
+
+def _is_search() -> Column:
+    return (F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword") \
+        & (F.trim(F.col("page.item")) != "")
 
 
-def searches(lines: DataFrame) -> DataFrame:
-    item = F.col("page.item")
-    return page_events(lines).where((F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword")
-                                    & item.isNotNull() & (F.trim(item) != ""))
+def _keywords_of(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Adds ``keywords`` to rows with a ``search`` text; each different text is split once."""
+    texts = searches.select("search").distinct()
+    found = words_in_texts(texts, "search", "search", dictionary)
+    split = texts.join(found, "search", "left").select("search", keyword_splitter()("search", "words").alias("keywords"))
+    return searches.join(split, "search")
 
 
-def keyword_window(lines: DataFrame, dictionary: list[str], size_ms: int = 3 * 86_400_000,
+def keyword_window(lines: DataFrame, dictionary: DataFrame, size_ms: int = 3 * 86_400_000,
                    delay_ms: int = 5_000) -> DataFrame:
-    split = keyword_splitter(dictionary)
-    w = on_time_windows(searches(lines), ARRIVAL, "ts", size_ms, delay_ms)
-    words = w.select("_stt", "_edt", F.explode(split(F.col("page.item"))).alias("keyword"))
-    out = words.groupBy("_stt", "_edt", "keyword").agg(F.count(F.lit(1)).alias("keyword_count"))
+    pages = _page_windows(lines, size_ms, delay_ms, search=F.when(_is_search(), F.col("page.item")))
+    # Equal searches are counted first, so a popular one is a single row a window.
+    asked = pages.where("not _late and search is not null").groupBy("_stt", "_edt", "search").agg(
+        F.count(F.lit(1)).alias("n"))
+    words = _keywords_of(asked, dictionary).select("_stt", "_edt", "n", F.explode("keywords").alias("keyword"))
+    out = words.groupBy("_stt", "_edt", "keyword").agg(F.sum("n").alias("keyword_count"))
     return out.select(*window_columns(), "keyword", "keyword_count")
 
 
-def split_keywords(lines: DataFrame, dictionary: list[str]) -> DataFrame:
+def split_keywords(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each search of the log with its keywords, one row per keyword."""
-    split = keyword_splitter(dictionary)
-    s = searches(lines)
-    return s.select(F.col("page.item").alias("search"), F.posexplode(split(F.col("page.item"))).alias("pos", "keyword"))
+    asked = page_events(lines).where(_is_search()).select(F.col("page.item").alias("search"))
+    return _keywords_of(asked, dictionary).select("search", F.posexplode("keywords").alias("pos", "keyword"))
 
 
 # -- device and search profile --------------------------------------------------------

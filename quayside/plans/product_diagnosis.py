@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.ranking import exact_percentiles
 from quayside.operators.tables import publish_tables
 from quayside.sources.tables import read_table
 
@@ -60,11 +61,10 @@ def product_value_tag(products: DataFrame) -> DataFrame:
     """Core products: grade A at or above the 80th amount percentile; potential:
     grade B with fewer visits per sale than average."""
     ratios = product_value_ratios(products)
-    # One-row statistics over all rows; the exact percentile runs on whole cents.
-    stats = ratios.agg(
-        (F.percentile((F.col("total_amount") * 100).cast("bigint"), F.lit(0.8)) / 100).alias("p80"),
-        F.avg("visit_sales_ratio").alias("avg_ratio"),
-    ).withColumn("_one", F.lit(1))
+    cents = ratios.select((F.col("total_amount") * 100).cast("bigint").alias("cents"))
+    p80 = exact_percentiles(cents, "cents", [0.8])[0]
+    stats = ratios.agg(F.avg("visit_sales_ratio").alias("avg_ratio")) \
+        .select("avg_ratio", (F.lit(p80).cast("double") / 100).alias("p80"), F.lit(1).alias("_one"))
     joined = ratios.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
     tag = (F.when((F.col("score_level") == GRADE_LABELS[0]) & (F.col("total_amount") >= F.col("p80")), VALUE_TAGS[0])
            .when((F.col("score_level") == GRADE_LABELS[1]) & (F.col("visit_sales_ratio") < F.col("avg_ratio")),

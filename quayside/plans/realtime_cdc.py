@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.time import as_long, as_money, biz_day_of_ms, biz_day_text, ms_to_ts
+from quayside.operators.arrival import on_time_windows, window_columns, with_windows
+from quayside.operators.word_search import words_in_texts
 from quayside.plans.common import DEFAULT_RUN_DAY, FEED_SQL, feed_of
+from quayside.session import checkpoint_root
 from quayside.sources.cdc import Feed, columns_of
 
 MINUTE = 60_000
@@ -238,31 +241,19 @@ def comment_template(feed: Feed) -> DataFrame:
     return w.select("id", "info_ts_ms", text.alias("comment_text"))
 
 
-# Largest word list that moderation embeds in its expressions; larger lists need a lookup table.
-MAX_LEXICON = 10_000
+def moderate(comments: DataFrame, sensitive: DataFrame) -> DataFrame:
+    """Grade each comment (``msg``): P0 when the last comma-separated token is a word of level
+    P0, else P1 with the words of that level found, in order of first occurrence.
 
-
-def _word_lists(feed: Feed, day) -> tuple[list[str], list[str]]:
-    words = feed.shop("sensitive_words", day).select("word", "level").where(F.col("word").isNotNull())
-    n = words.count()
-    if n > MAX_LEXICON:
-        raise ValueError(f"sensitive word list has {n} entries, above the {MAX_LEXICON} this job embeds")
-    rows = words.collect()
-    return (sorted({r.word for r in rows if r.level == "P0"}), sorted({r.word for r in rows if r.level == "P1"}))
-
-
-def moderate(comments: DataFrame, blocklist: list[str], lexicon: list[str]) -> DataFrame:
-    """Grade each comment: P0 when the last comma-separated token is blocklisted,
-    else P1 with the lexicon words found, in order of first occurrence."""
-    msg = F.col("msg")
-    last_token = F.substring_index(msg, ",", -1)
-    blocked = last_token.isin(*blocklist) if blocklist else F.lit(False)
-    hits_sorted = F.array_sort(F.filter(
-        F.transform(F.array(*[F.lit(w) for w in lexicon]), lambda w: F.struct(F.instr(msg, w).alias("p"), w.alias("w"))),
-        lambda s: s["p"] > 0)) if lexicon else F.array()
-    hits = F.array_distinct(F.transform(hits_sorted, lambda s: s["w"])) if lexicon else F.array().cast("array<string>")
-    return comments.select(
-        "*", F.when(blocked, 1).otherwise(0).alias("is_violation"),
+    ``sensitive`` has ``word`` and ``level`` and may be of any length. Equal texts are searched once.
+    """
+    last_token = F.substring_index("msg", ",", -1)
+    blocklist = sensitive.where("level = 'P0'").select(F.col("word").alias("_blocked")).distinct()
+    found = words_in_texts(comments.select("msg").distinct(), "msg", "msg", sensitive.where("level = 'P1'"))
+    graded = comments.join(blocklist, last_token == F.col("_blocked"), "left").join(found, "msg", "left")
+    blocked, hits = F.col("_blocked").isNotNull(), F.coalesce("words", F.array().cast("array<string>"))
+    return graded.select(
+        *comments.columns, F.when(blocked, 1).otherwise(0).alias("is_violation"),
         F.when(blocked, F.lit("P0")).when(F.size(hits) > 0, F.lit("P1")).otherwise(F.lit("")).alias("violation_grade"),
         F.when(blocked, last_token).when(F.size(hits) > 0, F.array_join(hits, ", ")).otherwise(F.lit(""))
         .alias("violation_msg"))
@@ -279,8 +270,8 @@ def moderate_comments(feed: Feed, day=DEFAULT_RUN_DAY) -> DataFrame:
     rows = rows.groupBy("order_id", "ts_ms").agg(F.min_by(F.struct("user_id", "consignee", "ds", "msg"),
                                                           F.struct("info_ts_ms", "msg")).alias("r")) \
         .select("order_id", "ts_ms", "r.*")
-    blocklist, lexicon = _word_lists(feed, day)
-    return moderate(rows, blocklist, lexicon)
+    checkpoint_root(feed.all.sparkSession)
+    return moderate(rows.checkpoint(), feed.shop("sensitive_words", day).select("word", "level"))
 
 
 def comment_dedup_bloom(feed: Feed) -> DataFrame:
@@ -411,12 +402,11 @@ def dimension_lookup_from(spark, base):
 
 def cart_uu_window(feed: Feed, size_ms: int = 5_000, delay_ms: int = 0) -> DataFrame:
     """Users adding to cart for the first time that day, per 5 s event-time window."""
-    from quayside.operators.arrival import on_time_windows, window_columns
-    adds = cart_adds(feed).withColumn("day", biz_day_of_ms(F.col("ts")))
-    firsts = adds.groupBy("user_id", "day").agg(F.min_by(F.struct("ts", "msg_offset"), F.struct("ts", "msg_offset"))
-                                                .alias("f")).select("user_id", "f.ts", "f.msg_offset")
-    w = on_time_windows(firsts, ["msg_offset"], "ts", size_ms, delay_ms)
-    out = w.groupBy("_stt", "_edt").agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
+    adds = cart_adds(feed).select("user_id", "ts", "msg_offset", biz_day_of_ms(F.col("ts")).alias("day"))
+    w = with_windows(adds, ["msg_offset"], "ts", size_ms, delay_ms)
+    firsts = w.groupBy("user_id", "day").agg(
+        F.min_by(F.struct("_stt", "_edt", "_late"), F.struct("ts", "msg_offset")).alias("f")).select("f.*")
+    out = firsts.where("not _late").groupBy("_stt", "_edt").agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
     return out.select(*window_columns(), "cart_add_uu_ct")
 
 
@@ -429,7 +419,6 @@ def _at_instant(df: DataFrame, versions: DataFrame, key: Column, at: Column, pre
 
 def sku_order_window(feed: Feed, size_ms: int = 10_000, delay_ms: int = 0) -> DataFrame:
     """Four order amounts per SKU and window, with the SKU's dimensions as of the window end."""
-    from quayside.operators.arrival import on_time_windows, window_columns
     lines = order_detail_fact(feed)
     offsets = feed.changes("shop", "order_detail").where(F.col("op").isin("r", "c")).groupBy(
         as_long(F.col("after")["id"]).alias("_line")).agg(F.max("msg_offset").alias("msg_offset"))

@@ -109,10 +109,16 @@ def consecutive_order_users(feed: Feed, day) -> DataFrame:
         .select(lit_date(d).alias("dt"), F.lit(7).alias("recent_days"), "order_continuously_user_count")
 
 
+def _latest(name: str):
+    """The newest name of a group, so that a brand or category renamed since stays one row."""
+    return F.max_by(name, F.struct("ds", name)).alias(name)
+
+
 def repeat_purchase_by_brand(feed: Feed, day) -> DataFrame:
-    nd = sums.user_sku_order_nd(feed, day)
-    per_user = nd.groupBy("user_id", "tm_id", "tm_name").agg(F.sum("order_count_30d").alias("n"))
-    out = per_user.groupBy("tm_id", "tm_name").agg(
+    nd = sums.user_sku_orders(feed, day)
+    per_user = nd.groupBy("user_id", "tm_id").agg(F.sum("order_count_30d").alias("n"), _latest("tm_name"), F.max("ds").alias("ds"))
+    out = per_user.groupBy("tm_id").agg(
+        _latest("tm_name"),
         F.sum(F.when(F.col("n") >= 2, 1).otherwise(0)).alias("repeat"),
         F.sum(F.when(F.col("n") >= 1, 1).otherwise(0)).alias("buyers"))
     rate = F.when(F.col("buyers") > 0, F.round(F.col("repeat") / F.col("buyers"), 2)).cast("decimal(16,2)")
@@ -122,8 +128,8 @@ def repeat_purchase_by_brand(feed: Feed, day) -> DataFrame:
 
 def _order_stats(feed: Feed, day, keys: list[str]) -> DataFrame:
     """Order lines and buyers per group for 1, 7 and 30 days from one pass over the 30-day
-    user-SKU rows: per pair the three counts, attributes as of the pair's latest day (the
-    run day whenever the pair has a 1-day count), then one row per period."""
+    user-SKU rows: per pair the three counts and the SKU's attributes, then one row per period.
+    ``keys`` are ids, each followed by its name."""
     d = parse_day(day)
     daily = sums.user_sku_order_days(feed, shift_day(d, -29), d)
     c = F.col("order_count_1d")
@@ -131,12 +137,11 @@ def _order_stats(feed: Feed, day, keys: list[str]) -> DataFrame:
         F.sum(F.when(F.col("ds") == lit_date(d), c)).alias("c1"),
         F.sum(F.when(F.col("ds") >= lit_date(shift_day(d, -6)), c)).alias("c7"),
         F.sum(c).alias("c30"), F.max("ds").alias("ds"))
-    attrs = sums.sku_attributes_on(feed, per_pair.where(F.col("sku_id").isNotNull()), d)
-    j = per_pair.join(attrs, ["sku_id", "ds"], "left")
+    j = sums.with_sku_attributes(feed, per_pair, d)
     periods = F.explode(F.array(*[F.struct(F.lit(n).alias("recent_days"), F.col(col).alias("cnt"))
                                   for n, col in ((1, "c1"), (7, "c7"), (30, "c30"))])).alias("p")
-    allp = j.select("user_id", *keys, periods).select("user_id", *keys, "p.*").where(F.col("cnt") > 0)
-    out = allp.groupBy("recent_days", *keys).agg(F.sum("cnt").cast("bigint").alias("order_count"),
+    allp = j.select("user_id", "ds", *keys, periods).select("user_id", "ds", *keys, "p.*").where(F.col("cnt") > 0)
+    out = allp.groupBy("recent_days", *keys[::2]).agg(*map(_latest, keys[1::2]), F.sum("cnt").cast("bigint").alias("order_count"),
                                                  F.countDistinct("user_id").alias("order_user_count"))
     return out.select(lit_date(day).alias("dt"), F.col("recent_days").cast("int"), *keys, "order_count",
                       "order_user_count")

@@ -77,7 +77,25 @@ def user_sku_order_days(feed: Feed, first_day, last_day) -> DataFrame:
     return lines.groupBy("user_id", "sku_id", "ds").agg(*_order_aggs("1d"))
 
 
+def with_sku_attributes(feed: Feed, per_pair: DataFrame, day) -> DataFrame:
+    """Adds the SKU's attributes on ``day``, or on the row's own ``ds`` if the SKU is gone by then.
+
+    ``ds`` becomes the day that the attributes are of.
+    """
+    last = feed.day_versions("shop", "sku_info", day).groupBy(as_long("id").alias("sku_id")).agg(
+        F.max("end_day").alias("_last"))
+    as_of = F.when(F.col("_last") >= lit_date(day), lit_date(day)).otherwise(F.col("ds"))
+    dated = per_pair.join(last, "sku_id", "left").withColumn("ds", as_of).drop("_last")
+    attrs = sku_attributes_on(feed, dated.where(F.col("sku_id").isNotNull()), day)
+    return dated.join(attrs, ["sku_id", "ds"], "left")
+
+
 def user_sku_order_nd(feed: Feed, day) -> DataFrame:
+    return user_sku_orders(feed, day).withColumn("ds", lit_date(day))
+
+
+def user_sku_orders(feed: Feed, day) -> DataFrame:
+    """``user_sku_order_nd`` with ``ds`` as the day that the SKU's attributes are of."""
     d = parse_day(day)
     daily = user_sku_order_days(feed, shift_day(d, -29), d)
     in7 = F.col("ds") >= lit_date(shift_day(d, -6))
@@ -93,11 +111,8 @@ def user_sku_order_nd(feed: Feed, day) -> DataFrame:
         aggs.append(F.sum(f"{m}_1d").cast(kind(m)).alias(f"{m}_30d"))
     aggs.append(F.max("ds").alias("ds"))
     per_pair = daily.groupBy("user_id", "sku_id").agg(*aggs)
-    # attributes of the pair's latest day in the range (the run day when present)
-    attrs = sku_attributes_on(feed, per_pair.where(F.col("sku_id").isNotNull()), d)
-    j = per_pair.join(attrs, ["sku_id", "ds"], "left")
-    return j.select("user_id", "sku_id", *SKU_ATTRS, *[f"{m}_7d" for m in ORDER_MEASURES],
-                    *[f"{m}_30d" for m in ORDER_MEASURES], lit_date(d).alias("ds"))
+    return with_sku_attributes(feed, per_pair, d).select("user_id", "sku_id", *SKU_ATTRS, *[f"{m}_7d" for m in ORDER_MEASURES],
+                    *[f"{m}_30d" for m in ORDER_MEASURES], "ds")
 
 
 def user_order_1d(feed: Feed, day) -> DataFrame:

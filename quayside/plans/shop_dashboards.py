@@ -208,18 +208,15 @@ def product_360_job(spark: SparkSession, base: str, out_dir: str, stat_day: str
                                     "reconcile_results": checks}, out_dir)
     back = export_csv(spark.read.parquet(f"{out_dir}/product_360"), f"{out_dir}/product_360_csv")
     written = spark.read.parquet(f"{out_dir}/product_360")
-    n_back = back.count()
 
     def comparable(df):
         # set operations cannot take maps; compare their sorted entries instead
         return df.select(*[F.array_sort(F.map_entries(c)).alias(c) if t.startswith("map") else F.col(c)
                            for c, t in df.dtypes])
 
-    if n_back != written.count() or comparable(back).exceptAll(comparable(written)).count() != 0:
+    if back.count() != written.count() or comparable(back).exceptAll(comparable(written)).count() != 0:
         raise RuntimeError("CSV export of product_360 does not read back to the same rows")
-    from quayside.operators.tables import COUNT_SCHEMA
-    extra = spark.createDataFrame([("product_360_csv", n_back)], COUNT_SCHEMA)
-    return counts.unionByName(extra)
+    return counts
 
 
 # -- entry points taking (spark, base) ----------------------------------------

@@ -31,7 +31,7 @@ def log_file_ingest(spark: SparkSession, base: str, work_dir: str, landings: int
     cuts = arrival_cuts(lines, "recv_ms", landings)
     landing, sink, ckpt = f"{work_dir}/landing", f"{work_dir}/sink", f"{work_dir}/checkpoint"
     for i in range(len(cuts) + 1):
-        land_ranges(lines, "recv_ms", cuts, landing, fmt="json", first=i, last=i)
+        land_ranges(lines, "recv_ms", cuts, landing, fmt="json", first=i, last=i, one_file=False)
         ingest_new_files(spark, landing, sink, ckpt)
     # a final run with nothing new reads nothing again
     ingest_new_files(spark, landing, sink, ckpt)
