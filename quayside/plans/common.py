@@ -16,7 +16,9 @@ def feed_of(spark: SparkSession, base: str) -> Feed:
 
 # -- reference SQL (DuckDB) building blocks, used by the SQL constants beside the queries --
 
-FEED_SQL = "feed as (select * from db_changes union all select * from ref_rows)"
+# Changes without an image say nothing about a row, unless they delete it.
+FEED_SQL = ("feed as (select * from (select * from db_changes union all select * from ref_rows) "
+            "where op = 'd' or after is not null)")
 
 
 def state_sql(table: str, day: str = DEFAULT_RUN_DAY, db: str = "shop", key: str = "id") -> str:

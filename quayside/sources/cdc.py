@@ -276,7 +276,7 @@ class Feed:
         ``t`` (a lookup join to the dimension's value at that time).
         """
         from pyspark.sql import Window
-        df = self.all.where((F.col("db") == db) & (F.col("table_name") == table)) \
+        df = self.all.where(HAS_STATE).where((F.col("db") == db) & (F.col("table_name") == table)) \
             .withColumn("row_key", row_key(db, table))
         w = Window.partitionBy("row_key").orderBy("ts_ms", "msg_offset")
         df = df.withColumn("valid_to", F.lead("ts_ms").over(w))

@@ -48,6 +48,8 @@ def test_jobs_report_every_table(spark, sf_dir, tmp_path):
     assert ranking["product_ranking"] == sd.product_ranking_from(spark, sf_dir).count()
     assert len(ranking) == 7
     p360 = {r.table_name: r.row_count for r in sd.product_360_job_from(spark, sf_dir, str(tmp_path / "p")).collect()}
-    assert p360["product_360_csv"] == p360["product_360"]
+    assert set(p360) == {"product_360", "product_metrics", "reconcile_results"}
+    exported = spark.read.option("header", True).csv(str(tmp_path / "p" / "product_360_csv"))
+    assert exported.count() == p360["product_360"]
     checks = spark.read.parquet(str(tmp_path / "p" / "reconcile_results"))
     assert checks.where("status <> 'match'").count() == 0
