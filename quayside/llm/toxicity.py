@@ -23,7 +23,8 @@ from quayside.session import ship_package
 
 TRAINING_ROWS = 8_000
 DICTIONARY_BYTES = 8_192
-CACHED_WINDOWS = 300_000
+CACHED_WINDOWS = 500_000
+"""Windows whose result a process remembers; those met in training are sent along with the classifier."""
 _WORD = re.compile(rb"\S+")
 _WINDOW = re.compile(rb"\S[\s\S]{0,3}\S*")
 _MARKS = b".,!?;:*#$%&|<>\"'()"
@@ -51,6 +52,22 @@ def dictionaries(sample: list[tuple[str, int]]) -> tuple[bytes, bytes]:
     return tuple((b" " + b" ".join(words) + b" ")[-DICTIONARY_BYTES:] for words in (peculiar, common))
 
 
+class _Savings(dict):
+    """Bytes that the toxic dictionary saves over the ordinary one, by window; computed when first asked for."""
+
+    def __init__(self, ordinary, toxic, known=()):
+        super().__init__(known)
+        self._ordinary, self._toxic = ordinary, toxic
+
+    def __missing__(self, window: bytes) -> int:
+        if len(self) >= CACHED_WINDOWS:
+            self.clear()
+        # Said twice, so that a match outweighs what any match costs.
+        framed = b" " + window + b" the " + window + b" "
+        saved = self[window] = len(self._ordinary(framed)) - len(self._toxic(framed))
+        return saved
+
+
 class CompressionClassifier:
     """Scores texts by the bytes that the toxic dictionary saves over the ordinary one."""
 
@@ -59,35 +76,25 @@ class CompressionClassifier:
         self.curve = np.zeros(0)
         self._open()
 
-    def _open(self) -> None:
+    def _open(self, known=()) -> None:
         settings = zstandard.ZstdCompressionParameters(
             compression_level=19, strategy=zstandard.STRATEGY_BTOPT, min_match=3, window_log=13, hash_log=12,
             chain_log=13, search_log=5, target_length=64, write_content_size=False, write_dict_id=False)
-        self._toxic, self._ordinary = (
+        toxic, ordinary = (
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
                 content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for content in self.contents)
-        self._known: dict[bytes, int] = {}
+        self._saved = _Savings(ordinary, toxic, known)
 
     def __getstate__(self):
-        return self.contents, self.curve
+        return self.contents, self.curve, dict(self._saved)
 
     def __setstate__(self, state):
-        self.contents, self.curve = state
-        self._open()
-
-    def _saved(self, window: bytes) -> int:
-        saved = self._known.get(window)
-        if saved is None:
-            if len(self._known) >= CACHED_WINDOWS:
-                self._known.clear()
-            # Said twice, so that a match outweighs what any match costs.
-            framed = b" " + window + b" the " + window + b" "
-            saved = self._known[window] = len(self._ordinary(framed)) - len(self._toxic(framed))
-        return saved
+        self.contents, self.curve, known = state
+        self._open(known)
 
     def features(self, text: str | None) -> np.ndarray:
         """Windows by bytes saved, as counts and as shares, and the most saved by any."""
-        saved = np.array([self._saved(w) for w in _WINDOW.findall(b" ".join(_plain(text or "")))] or [0])
+        saved = np.array([*map(self._saved.__getitem__, _WINDOW.findall(b" ".join(_plain(text or ""))))] or [0])
         counts = np.log1p(np.bincount(np.clip(saved, 0, 12), minlength=13)[2:])
         return np.concatenate([counts, counts - np.log1p(len(saved)), [saved.max()]])
 
