@@ -54,6 +54,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "ds") ->
         df.unpersist()
 
 
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, first, last,
+                    partition_col: str = "ds") -> DataFrame:
+    """Rows of the day partitions from ``first`` to ``last``; only their folders are read.
+
+    A table without any partition has no rows.
+    """
+    from quayside.functions.time import lit_date
+    from quayside.sources import storage
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(path)
+            .where(F.col(partition_col).between(lit_date(first), lit_date(last))))
+
+
 def run_day_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, day) -> DataFrame:
     """Write each day table (dynamic partition overwrite) and report its row count for the day."""
     from quayside.functions.time import parse_day

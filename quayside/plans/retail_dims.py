@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.masking import first_char_star, mask_email, mask_phone
-from quayside.functions.time import OPEN_END, as_long, as_money, days_to_date, lit_date, ms_to_ts, parse_day
+from quayside.functions.time import OPEN_END, as_long, as_money, biz_day_of_ms, days_to_date, lit_date, ms_to_ts
 from quayside.plans.common import DEFAULT_RUN_DAY, FEED_SQL, feed_of, state_sql
 from quayside.sources.cdc import Feed
+from quayside.sources.tables import read_table
 
 
 def dim_sku(feed: Feed, day) -> DataFrame:
@@ -116,14 +117,17 @@ def dim_promotion_refer(feed: Feed, day) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, day) -> DataFrame:
-    """Calendar of the run day's year, generated (one row per date)."""
-    d = parse_day(day)
-    cal = spark.sql(f"select explode(sequence(date'{d.year}-01-01', date'{d.year}-12-31')) as date_id")
-    return cal.select(
-        "date_id", F.weekofyear("date_id").alias("week_id"), ((F.dayofweek("date_id") + 5) % 7 + 1).alias("week_day"),
-        F.dayofmonth("date_id").alias("day"), F.month("date_id").alias("month"), F.quarter("date_id").alias("quarter"),
-        F.year("date_id").alias("year"), (((F.dayofweek("date_id") + 5) % 7) < 5).alias("is_workday"),
-        lit_date(day).alias("ds"))
+    """Calendar of the run day's year: one row per date."""
+    return _calendar(spark.range(1).select(lit_date(day).alias("run_day")))
+
+
+def _calendar(run_day: DataFrame) -> DataFrame:
+    start = F.trunc("run_day", "year")
+    dates = run_day.select(F.explode(F.sequence(start, F.date_sub(F.add_months(start, 12), 1))).alias("date_id"))
+    return dates.select(
+        "date_id", F.year("date_id").alias("year"), F.quarter("date_id").alias("quarter"), F.month("date_id").alias("month"),
+        F.dayofmonth("date_id").alias("day"), F.weekofyear("date_id").alias("week_id"),
+        (F.weekday("date_id") + 1).alias("week_day"))
 
 
 def dim_user_zip(feed: Feed, day) -> DataFrame:
@@ -170,6 +174,14 @@ def dim_promotion_refer_from(spark, base, day=DEFAULT_RUN_DAY):
     return dim_promotion_refer(feed_of(spark, base), day)
 
 
+def dim_date_from(spark, base, day=None):
+    """Without a day, the year of the feed's latest change."""
+    if day is not None:
+        return dim_date(spark, day)
+    latest = read_table(spark, base, "db_changes").agg(biz_day_of_ms(F.max("ts_ms")).alias("run_day"))
+    return _calendar(latest.where("run_day is not null"))
+
+
 def dim_user_zip_from(spark, base, day=DEFAULT_RUN_DAY):
     return dim_user_zip(feed_of(spark, base), day)
 

@@ -24,7 +24,7 @@ from quayside.sources.cdc import Feed, any_row_key
 
 def daily_dimension_tables(spark: SparkSession, feed: Feed, day) -> dict[str, DataFrame]:
     tables = {name: fn(feed, day) for name, fn in dims.DIMENSIONS.items()}
-    tables["dim_date"] = dims.dim_date(spark, day)
+    tables["dim_date"] = dims.dim_date(spark, day).withColumn("ds", lit_date(day))
     return tables
 
 

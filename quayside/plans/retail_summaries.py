@@ -4,10 +4,16 @@ Facts are aggregated per key before any dimension join, so a hot SKU or user
 only ever reaches the join as one row. The n-day tables read one pass of facts
 over the whole 30-day range and sum each measure conditionally for 7 and 30
 days, instead of rereading per period.
+
+Each table has two functions: one works on the rows of the layer below, wherever
+they come from, for all days among them at once; the other computes those rows
+from the change feed or the behaviour log first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +69,14 @@ def _order_aggs(suffix: str):
             F.sum("split_total_amount").cast("decimal(16,2)").alias(f"order_total_amount_{suffix}")]
 
 
+def sku_orders_by_user(lines: DataFrame, sku: DataFrame) -> DataFrame:
+    agg = lines.groupBy("user_id", "sku_id", "ds").agg(*_order_aggs("1d"))
+    j = agg.join(sku.select(F.col("id").alias("sku_id"), *SKU_ATTRS, "ds"), ["sku_id", "ds"], "left")
+    return j.select("user_id", "sku_id", *SKU_ATTRS, *[f"{m}_1d" for m in ORDER_MEASURES], "ds")
+
+
 def user_sku_order_1d(feed: Feed, day) -> DataFrame:
-    lines = facts.fact_order_detail(feed, day)
-    agg = lines.groupBy("user_id", "sku_id").agg(*_order_aggs("1d"))
-    sku = dim_sku(feed, day).select(F.col("id").alias("sku_id"), *SKU_ATTRS)
-    j = agg.join(sku, "sku_id", "left")
-    return j.select("user_id", "sku_id", *SKU_ATTRS, *[f"{m}_1d" for m in ORDER_MEASURES], lit_date(day).alias("ds"))
+    return sku_orders_by_user(facts.fact_order_detail(feed, day), dim_sku(feed, day))
 
 
 def user_sku_order_days(feed: Feed, first_day, last_day) -> DataFrame:
@@ -96,8 +104,26 @@ def user_sku_order_nd(feed: Feed, day) -> DataFrame:
 
 def user_sku_orders(feed: Feed, day) -> DataFrame:
     """``user_sku_order_nd`` with ``ds`` as the day that the SKU's attributes are of."""
+    daily = user_sku_order_days(feed, shift_day(parse_day(day), -29), day)
+    return sku_order_periods(daily, day, lambda pairs: with_sku_attributes(feed, pairs, parse_day(day)))
+
+
+def attributes_of(daily: DataFrame, sku: DataFrame, day) -> Callable[[DataFrame], DataFrame]:
+    """What ``with_sku_attributes`` adds, from day rows that have attributes and the SKU table of ``day``."""
+    then = daily.select("sku_id", "ds", F.struct(*SKU_ATTRS).alias("then")).dropDuplicates(["sku_id", "ds"])
+    now = sku.select(F.col("id").alias("sku_id"), F.struct(*SKU_ATTRS).alias("now"))
+
+    def add(per_pair: DataFrame) -> DataFrame:
+        both = per_pair.join(now, "sku_id", "left").join(then, ["sku_id", "ds"], "left")
+        return (both.withColumns({"ds": F.when(F.col("now").isNotNull(), lit_date(day)).otherwise(F.col("ds")),
+                                  "now": F.coalesce("now", "then")})
+                .select(*per_pair.columns, "now.*"))
+    return add
+
+
+def sku_order_periods(daily: DataFrame, day, with_attributes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Measures of 7 and 30 days from the day rows of the last 30."""
     d = parse_day(day)
-    daily = user_sku_order_days(feed, shift_day(d, -29), d)
     in7 = F.col("ds") >= lit_date(shift_day(d, -6))
     aggs = []
 
@@ -111,18 +137,22 @@ def user_sku_orders(feed: Feed, day) -> DataFrame:
         aggs.append(F.sum(f"{m}_1d").cast(kind(m)).alias(f"{m}_30d"))
     aggs.append(F.max("ds").alias("ds"))
     per_pair = daily.groupBy("user_id", "sku_id").agg(*aggs)
-    return with_sku_attributes(feed, per_pair, d).select("user_id", "sku_id", *SKU_ATTRS, *[f"{m}_7d" for m in ORDER_MEASURES],
+    return with_attributes(per_pair).select("user_id", "sku_id", *SKU_ATTRS, *[f"{m}_7d" for m in ORDER_MEASURES],
                     *[f"{m}_30d" for m in ORDER_MEASURES], "ds")
 
 
 def user_order_1d(feed: Feed, day) -> DataFrame:
-    lines = facts.fact_order_detail(feed, day)
-    return lines.groupBy("user_id").agg(
+    return orders_by_user(facts.fact_order_detail(feed, day))
+
+
+def orders_by_user(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("user_id", "ds").agg(
         F.countDistinct("order_id").alias("order_count_1d"), F.sum("sku_num").alias("order_num_1d"),
         F.sum("split_original_amount").cast("decimal(16,2)").alias("order_original_amount_1d"),
         F.sum("split_activity_amount").cast("decimal(16,2)").alias("activity_reduce_amount_1d"),
         F.sum("split_coupon_amount").cast("decimal(16,2)").alias("coupon_reduce_amount_1d"),
-        F.sum("split_total_amount").cast("decimal(16,2)").alias("order_total_amount_1d")).withColumn("ds", lit_date(day))
+        F.sum("split_total_amount").cast("decimal(16,2)").alias("order_total_amount_1d")) \
+        .select("user_id", *[f"{m}_1d" for m in ORDER_MEASURES], "ds")
 
 
 def user_order_days(feed: Feed, first_day, last_day) -> DataFrame:
@@ -132,51 +162,66 @@ def user_order_days(feed: Feed, first_day, last_day) -> DataFrame:
 
 
 def user_cart_add_1d(feed: Feed, day) -> DataFrame:
-    c = facts.fact_cart_add(feed, day)
-    return c.groupBy("user_id").agg(F.count(F.lit(1)).alias("cart_add_count_1d"),
-                                    F.sum("sku_num").alias("cart_add_num_1d")).withColumn("ds", lit_date(day))
+    return cart_adds_by_user(facts.fact_cart_add(feed, day))
+
+
+def cart_adds_by_user(adds: DataFrame) -> DataFrame:
+    return (adds.groupBy("user_id", "ds").agg(F.count(F.lit(1)).alias("cart_add_count_1d"),
+                                              F.sum("sku_num").alias("cart_add_num_1d"))
+            .select("user_id", "cart_add_count_1d", "cart_add_num_1d", "ds"))
 
 
 def user_payment_1d(feed: Feed, day) -> DataFrame:
-    p = facts.fact_pay_success(feed, day)
-    return p.groupBy("user_id").agg(F.countDistinct("order_id").alias("payment_count_1d"),
-                                    F.sum("sku_num").alias("payment_num_1d"),
-                                    F.sum("split_payment_amount").cast("decimal(16,2)").alias("payment_amount_1d")).withColumn("ds", lit_date(day))
+    return payments_by_user(facts.fact_pay_success(feed, day))
+
+
+def payments_by_user(payments: DataFrame) -> DataFrame:
+    return (payments.groupBy("user_id", "ds").agg(
+        F.countDistinct("order_id").alias("payment_count_1d"), F.sum("sku_num").alias("payment_num_1d"),
+        F.sum("split_payment_amount").cast("decimal(16,2)").alias("payment_amount_1d"))
+        .select("user_id", "payment_count_1d", "payment_num_1d", "payment_amount_1d", "ds"))
 
 
 def province_order_1d(feed: Feed, day) -> DataFrame:
-    lines = facts.fact_order_detail(feed, day)
-    agg = lines.groupBy("province_id").agg(
+    return orders_by_province(facts.fact_order_detail(feed, day), dim_province(feed, day))
+
+
+def orders_by_province(lines: DataFrame, provinces: DataFrame) -> DataFrame:
+    agg = lines.groupBy("province_id", "ds").agg(
         F.countDistinct("order_id").alias("order_count_1d"),
         F.sum("split_original_amount").cast("decimal(16,2)").alias("order_original_amount_1d"),
         F.sum("split_activity_amount").cast("decimal(16,2)").alias("activity_reduce_amount_1d"),
         F.sum("split_coupon_amount").cast("decimal(16,2)").alias("coupon_reduce_amount_1d"),
         F.sum("split_total_amount").cast("decimal(16,2)").alias("order_total_amount_1d"))
-    prov = dim_province(feed, day).select(F.col("id").alias("province_id"), "province_name", "area_code",
-                                          "iso_code", "iso_3166_2")
-    j = agg.join(prov, "province_id", "left")
+    prov = provinces.select(F.col("id").alias("province_id"), "province_name", "area_code", "iso_code", "iso_3166_2", "ds")
+    j = agg.join(prov, ["province_id", "ds"], "left")
     return j.select("province_id", "province_name", "area_code", "iso_code", "iso_3166_2", "order_count_1d",
                     "order_original_amount_1d", "activity_reduce_amount_1d", "coupon_reduce_amount_1d",
-                    "order_total_amount_1d", lit_date(day).alias("ds"))
+                    "order_total_amount_1d", "ds")
 
 
 def user_coupon_used_1d(feed: Feed, day) -> DataFrame:
-    c = facts.fact_coupon_used(feed, day)
-    agg = c.groupBy("user_id", "coupon_id").agg(F.count(F.lit(1)).alias("used_count_1d"))
-    cp = dim_coupon(feed, day).select(F.col("id").alias("coupon_id"), "coupon_name",
+    return coupons_by_user(facts.fact_coupon_used(feed, day), dim_coupon(feed, day))
+
+
+def coupons_by_user(used: DataFrame, coupons: DataFrame) -> DataFrame:
+    agg = used.groupBy("user_id", "coupon_id", "ds").agg(F.count(F.lit(1)).alias("used_count_1d"))
+    cp = coupons.select(F.col("id").alias("coupon_id"), "coupon_name",
                                       F.col("coupon_type").alias("coupon_type_code"), "coupon_type_name",
-                                      "benefit_rule")
-    j = agg.join(cp, "coupon_id", "left")
+                                      "benefit_rule", "ds")
+    j = agg.join(cp, ["coupon_id", "ds"], "left")
     return j.select("user_id", "coupon_id", "coupon_name", "coupon_type_code", "coupon_type_name", "benefit_rule",
-                    "used_count_1d", lit_date(day).alias("ds"))
+                    "used_count_1d", "ds")
 
 
 def sku_favor_add_1d(feed: Feed, day) -> DataFrame:
-    f = facts.fact_favor_add(feed, day)
-    agg = f.groupBy("sku_id").agg(F.count(F.lit(1)).alias("favor_add_count_1d"))
-    sku = dim_sku(feed, day).select(F.col("id").alias("sku_id"), *SKU_ATTRS)
-    j = agg.join(sku, "sku_id", "left")
-    return j.select("sku_id", *SKU_ATTRS, "favor_add_count_1d", lit_date(day).alias("ds"))
+    return favors_by_sku(facts.fact_favor_add(feed, day), dim_sku(feed, day))
+
+
+def favors_by_sku(favors: DataFrame, sku: DataFrame) -> DataFrame:
+    agg = favors.groupBy("sku_id", "ds").agg(F.count(F.lit(1)).alias("favor_add_count_1d"))
+    j = agg.join(sku.select(F.col("id").alias("sku_id"), *SKU_ATTRS, "ds"), ["sku_id", "ds"], "left")
+    return j.select("sku_id", *SKU_ATTRS, "favor_add_count_1d", "ds")
 
 
 SESSION_KEYS = ["session_id", "mid_id", "brand", "model", "operate_system", "version_code", "channel"]
@@ -184,21 +229,28 @@ SESSION_KEYS = ["session_id", "mid_id", "brand", "model", "operate_system", "ver
 
 def session_page_views(records: DataFrame, first_day, last_day) -> DataFrame:
     """``session_page_view_1d`` of every day in the range."""
-    pv = facts.page_views(records, first_day, last_day)
-    return pv.groupBy(*SESSION_KEYS, "ds").agg(
+    return views_by_session(facts.page_views(records, first_day, last_day))
+
+
+def views_by_session(views: DataFrame) -> DataFrame:
+    return views.groupBy(*SESSION_KEYS, "ds").agg(
         F.coalesce(F.sum("during_time"), F.lit(0)).cast("bigint").alias("during_time_1d"),
-        F.count(F.lit(1)).alias("page_count_1d"))
+        F.count(F.lit(1)).alias("page_count_1d")).select(*SESSION_KEYS, "during_time_1d", "page_count_1d", "ds")
 
 
 def session_page_view_1d(records: DataFrame, day) -> DataFrame:
-    return session_page_views(records, day, day).select(*SESSION_KEYS, "during_time_1d", "page_count_1d", "ds")
+    return session_page_views(records, day, day)
 
 
 def visitor_page_view_1d(records: DataFrame, day) -> DataFrame:
-    pv = facts.page_views(records, day, day)
-    return pv.groupBy("mid_id", "brand", "model", "operate_system", "page_id").agg(
+    return views_by_visitor(facts.page_views(records, day, day))
+
+
+def views_by_visitor(views: DataFrame) -> DataFrame:
+    keys = ["mid_id", "brand", "model", "operate_system", "page_id"]
+    return views.groupBy(*keys, "ds").agg(
         F.coalesce(F.sum("during_time"), F.lit(0)).cast("bigint").alias("during_time_1d"),
-        F.count(F.lit(1)).alias("view_count_1d")).withColumn("ds", lit_date(day))
+        F.count(F.lit(1)).alias("view_count_1d")).select(*keys, "during_time_1d", "view_count_1d", "ds")
 
 
 def user_login_td(records: DataFrame, day) -> DataFrame:
@@ -209,6 +261,15 @@ def user_login_td(records: DataFrame, day) -> DataFrame:
                                      F.count(F.lit(1)).alias("login_count_td")).withColumn("ds", lit_date(day))
 
 
+def login_history(before: DataFrame, logins: DataFrame, day) -> DataFrame:
+    """``user_login_td`` of ``day`` from that of the day before and the day's logins."""
+    new = logins.select("user_id", F.col("date_id").alias("login_date_first"), F.col("date_id").alias("login_date_last"),
+                        F.lit(1).cast("bigint").alias("login_count_td"))
+    return before.select(*new.columns).unionByName(new).groupBy("user_id").agg(
+        F.min("login_date_first").alias("login_date_first"), F.max("login_date_last").alias("login_date_last"),
+        F.sum("login_count_td").alias("login_count_td")).withColumn("ds", lit_date(day))
+
+
 # -- entry points taking (spark, base) ----------------------------------------
 
 def user_sku_order_1d_from(spark, base, day=DEFAULT_RUN_DAY):
