@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +70,22 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, first,
             .where(F.col(partition_col).between(lit_date(first), lit_date(last))))
 
 
+def write_together(tables: dict[str, DataFrame], write: Callable[[str, DataFrame], int], at_once: int = 4) -> dict[str, int]:
+    """Write independent tables, a few at once so that small ones don't leave the cluster idle.
+
+    Returns what ``write`` returned for each. The first error is raised; tables not yet begun are then left out.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        jobs = {name: pool.submit(write, name, df) for name, df in tables.items()}
+        try:
+            return {name: job.result() for name, job in jobs.items()}
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            raise
+
+
 def run_day_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, day) -> DataFrame:
     """Write each day table (dynamic partition overwrite) and report its row count for the day."""
     from quayside.functions.time import parse_day
-    rows = []
-    for name, df in tables.items():
-        n = overwrite_partitions(df, f"{out_dir}/{name}")
-        rows.append((name, parse_day(day), n))
-    return spark.createDataFrame(rows, DAY_COUNT_SCHEMA)
+    counts = write_together(tables, lambda name, df: overwrite_partitions(df, f"{out_dir}/{name}"))
+    return spark.createDataFrame([(name, parse_day(day), n) for name, n in counts.items()], DAY_COUNT_SCHEMA)

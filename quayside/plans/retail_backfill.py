@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.time import lit_date, parse_day, shift_day
-from quayside.operators.tables import DAY_COUNT_SCHEMA, overwrite_partitions, read_partitions, replace_table
+from quayside.operators.tables import DAY_COUNT_SCHEMA, overwrite_partitions, read_partitions, replace_table, write_together
 from quayside.plans import retail_reports as reports
 from quayside.plans import retail_summaries as sums
 from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
@@ -48,6 +48,11 @@ class Warehouse:
         self._schemas[name] = df.schema
         return overwrite_partitions(df, f"{self.out_dir}/{name}", column)
 
+    def write_layer(self, layer: dict[str, DataFrame], day) -> list[tuple]:
+        """Write one day's tables that don't read each other; name, day and row count of each."""
+        counts = write_together(layer, lambda name, df: self.write(name, df, day))
+        return [(name, day, n) for name, n in counts.items()]
+
     def read(self, name: str, first, last=None) -> DataFrame:
         """Rows of the partitions from ``first`` to ``last``; none if nothing was written."""
         return read_partitions(self.spark, f"{self.out_dir}/{name}", self._schemas[name], first, last or first,
@@ -63,7 +68,8 @@ class Warehouse:
             d = parse_day(shift_day(d, 1))
         self._schemas[name] = df.schema
         if days:
-            overwrite_partitions(df.where(F.col("ds").isin(days)), f"{self.out_dir}/{name}")
+            # Rows of a day come together, in one file unless there are too many for it.
+            overwrite_partitions(df.where(F.col("ds").isin(days)).hint("rebalance", F.col("ds")), f"{self.out_dir}/{name}")
 
 
 def _write_earlier_days(tables: Warehouse, feed: Feed, records: DataFrame, first) -> None:
@@ -150,12 +156,11 @@ def retail_backfill(spark: SparkSession, base: str, out_dir: str, first, last) -
             inputs = daily_dimension_tables(spark, feed, day)
             counts.append(("dim_date", day, replace_table(inputs.pop("dim_date"), f"{out_dir}/dim_date")))
             inputs |= daily_fact_tables(feed, records, day)
-            counts += [(name, day, tables.write(name, df, day)) for name, df in inputs.items()]
+            counts += tables.write_layer(inputs, day)
         finally:
             feed.unpin()
         for layer in (summaries_of, period_summaries_of, reports_of):
-            for name, df in layer(tables, day).items():
-                counts.append((name, day, tables.write(name, df, day)))
+            counts += tables.write_layer(layer(tables, day), day)
         day = parse_day(shift_day(day, 1))
     return spark.createDataFrame(counts, DAY_COUNT_SCHEMA)
 
