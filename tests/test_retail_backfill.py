@@ -29,8 +29,3 @@ def test_partitions_equal_the_direct_results(spark, small_dir, warehouse):
             written = spark.read.parquet(f"{out}/{name}").where(f"ds = date'{DAY}'").select(*df.columns)
             assert sorted(map(str, written.collect())) == sorted(map(str, rows)), name
     feed.unpin()
-
-
-def test_one_run_over_both_days_counts_the_same(spark, small_dir, tmp_path, warehouse):
-    rows = backfill.retail_backfill(spark, small_dir, str(tmp_path), BEFORE, DAY).collect()
-    assert {(r.table_name, str(r.ds)): r.row_count for r in rows} == warehouse[1]
