@@ -1,15 +1,20 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are built from labelled texts, one of what toxic
-texts say much more often than others, one of ordinary vocabulary. Each text is
-cut into short windows of whole words. A window that the toxic dictionary
+texts say much more often than others, one of ordinary vocabulary. Each word of
+a text is a window of its own. A window that the toxic dictionary
 compresses better than the ordinary one counts against the text; how many such
 windows, and how clear ones, make it toxic is calibrated on the labelled texts.
+
+Words are compressed in a form in which only equal beginnings match, at two bytes
+a letter. So short words save as clearly as long ones, and chance likenesses
+inside of words save nothing.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -26,8 +31,9 @@ DICTIONARY_BYTES = 8_192
 CACHED_WINDOWS = 500_000
 """Windows whose result a process remembers; those met in training are sent along with the classifier."""
 _WORD = re.compile(rb"\S+")
-_WINDOW = re.compile(rb"\S[\s\S]{0,3}\S*")
 _MARKS = b".,!?;:*#$%&|<>\"'()"
+_FILLER = b" the"
+"""Surrounds what is compressed: zstandard stores blocks that shrink too little as they are, and then nothing would count."""
 
 
 def _plain(text: str) -> list[bytes]:
@@ -35,6 +41,15 @@ def _plain(text: str) -> list[bytes]:
     return [w for x in _WORD.findall(text.lower().encode("utf-8", "replace")) if (w := x.strip(_MARKS))]
 
 
+def _by_beginnings(words: bytes) -> bytes:
+    """Each letter as two bytes that depend on all letters of the word up to it."""
+    form, state = bytearray(), 0
+    for letter in words:
+        state = 0 if letter == 32 else zlib.crc32(bytes((letter,)), state)
+        form += b" " if letter == 32 else (state >> 16).to_bytes(2, "big")
+    return bytes(form)
+
+
 def dictionaries(sample: list[tuple[str, int]]) -> tuple[bytes, bytes]:
     """Dictionary contents for toxic and for ordinary text; the most frequent words come last, where they are cheapest."""
     seen = (Counter(), Counter())
@@ -62,8 +77,7 @@ class _Savings(dict):
     def __missing__(self, window: bytes) -> int:
         if len(self) >= CACHED_WINDOWS:
             self.clear()
-        # Said twice, so that a match outweighs what any match costs.
-        framed = b" " + window + b" the " + window + b" "
+        framed = _FILLER * 8 + _by_beginnings(b" " + window + b" ") + _FILLER
         saved = self[window] = len(self._ordinary(framed)) - len(self._toxic(framed))
         return saved
 
@@ -78,11 +92,11 @@ class CompressionClassifier:
 
     def _open(self, known=()) -> None:
         settings = zstandard.ZstdCompressionParameters(
-            compression_level=19, strategy=zstandard.STRATEGY_BTOPT, min_match=3, window_log=13, hash_log=12,
-            chain_log=13, search_log=5, target_length=64, write_content_size=False, write_dict_id=False)
+            compression_level=19, strategy=zstandard.STRATEGY_BTOPT, min_match=3, window_log=15, hash_log=14,
+            chain_log=15, search_log=5, target_length=64, write_content_size=False, write_dict_id=False)
         toxic, ordinary = (
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
-                content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for content in self.contents)
+                _by_beginnings(content) + _FILLER * 3, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for content in self.contents)
         self._saved = _Savings(ordinary, toxic, known)
 
     def __getstate__(self):
@@ -94,7 +108,7 @@ class CompressionClassifier:
 
     def features(self, text: str | None) -> np.ndarray:
         """Windows by bytes saved, as counts and as shares, and the most saved by any."""
-        saved = np.array([*map(self._saved.__getitem__, _WINDOW.findall(b" ".join(_plain(text or ""))))] or [0])
+        saved = np.array([*map(self._saved.__getitem__, _plain(text or ""))] or [0])
         counts = np.log1p(np.bincount(np.clip(saved, 0, 12), minlength=13)[2:])
         return np.concatenate([counts, counts - np.log1p(len(saved)), [saved.max()]])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.llm.language_id import document_languages, identify_language
 from quayside.llm.quality_classifier import document_quality, score_quality
 from quayside.llm.quality_rules import judge_quality
-from quayside.llm.toxicity import document_toxicity, score_toxicity
+from quayside.llm.toxicity import document_toxicity, score_toxicity, train
 
 ODD = [(1, None), (2, ""), (3, "123 !!"), (None, "the cat and the dog"), (4, "word " * 5000), (4, "word " * 5000)]
 
@@ -24,6 +24,24 @@ def test_held_out_accuracy(spark, data_root, query, label):
     assert right / count > 0.93
 
 
+def test_short_insults_count():
+    # Made up for the test: plain sentences, and the same with insults of four to six letters.
+    plain = [f"the {a} {b} and you near the {c} was seen by many people" for a in ("old", "new", "red", "big")
+             for b in ("house", "tower", "bridge", "garden") for c in ("river", "market", "school", "harbour")]
+    insults = ["scum", "trash", "idiot", "clown", "moron"]
+    rude = [t.replace("many", insults[i % 5]).replace("people", insults[(i + 1 + i % 3) % 5]) for i, t in enumerate(plain)]
+    model = train([(t, 0) for t in plain] + [(t, 1) for t in rude])
+    assert model.score("what a scum and idiot and clown lives in the old house") >= 0.5
+    assert model.score("what a tower and bridge and school in the old market") < 0.5
+
+
+def test_toxic_documents_are_found(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    found = document_toxicity(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where(
+        "held_out and toxic = 1")
+    assert found.where("predicted = 1").count() / found.count() > 0.85
+
+
 def test_held_out_languages(spark, data_root):
     base = f"{data_root}/sf0.01"
     found = document_languages(spark, base).join(
