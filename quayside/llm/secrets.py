@@ -31,7 +31,7 @@ KINDS = {
     "hex": r"[0-9a-f]{32,}",
     # weak, as are assigned values of under 8 characters, told as "short"
     "client": r"""\b(?:user(?:name)?|login|account|client_?id|access_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}""",
-    "opaque": r"[A-Za-z0-9+/]{40,}",
+    "opaque": r"[A-Za-z0-9+/_-]{20,}={0,2}",
     "endpoint": r"""\b(?:https?|ftp|jdbc:[a-z]+|mongodb|redis|amqp)://[^\s"'<>]{4,}""",
 }
 _CLEAR = ["assign", "access", "hex"]
@@ -41,13 +41,13 @@ def _matches(text: Column, kind: str) -> Column:
     """Every match of a kind in order: lengths of the text before it (since the last one) and of itself.
 
     Splitting at the matches gives one piece more than there are matches; its
-    entry is null. An opaque string is of interest if it has 40 characters of all sorts.
+    entry is null. An opaque string is of interest if it has digits, capitals and small letters.
     """
     def clear(m: Column) -> Column:
         return F.length(F.regexp_replace(m, "^" + _NAMED, "")) >= 8 if kind == "assign" else F.lit(kind in _CLEAR)
 
     def wanted(m: Column) -> Column:
-        return (F.length(m) == 40) & m.rlike("[0-9]") & m.rlike("[A-Z]") & m.rlike("[a-z]") if kind == "opaque" else F.lit(True)
+        return m.rlike("[0-9]") & m.rlike("[A-Z]") & m.rlike("[a-z]") if kind == "opaque" else F.lit(True)
 
     found = F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0))
     return F.zip_with(F.split(text, KINDS[kind], -1), found, lambda gap, m: F.when(m.isNotNull(), F.struct(
@@ -74,14 +74,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                      F.when((F.col("m.kind") == "assign") & ~F.col("m.clear"), "short").otherwise(F.col("m.kind"))
                      .alias("kind")))
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
-    is_name = F.col("kind").isin("access", "client")
-    is_secret = F.col("kind").isin("assign", "short", "hex", "opaque")
     rank = F.array_position(F.array(*map(F.lit, [*KINDS, "short"])), F.col("kind"))
+    before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("rank", rank)
+    # A long user name looks opaque too, but is no secret beside itself.
+    in_name = (F.col("kind") == "opaque") & F.coalesce(
+        F.max(F.when(F.col("kind") == "client", F.col("end"))).over(before) > F.col("start"), F.lit(False))
+    parts = parts.withColumn("in_name", in_name)
+    is_name = F.col("kind").isin("access", "client") | F.col("in_name")
+    is_secret = F.col("kind").isin("assign", "short", "hex", "opaque") & ~F.col("in_name")
     linked = (parts.withColumns({"name_near": F.max(is_name).over(near), "secret_near": F.max(is_secret).over(near)})
               .where(F.col("clear") | (is_name & F.col("secret_near")) | (is_secret & F.col("name_near"))
-                     | (F.col("name_near") & F.col("secret_near")))
-              .withColumn("rank", rank))
-    before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+                     | (F.col("name_near") & F.col("secret_near"))))
     spans = (linked.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0).cast("long")))
              .groupBy("row").agg(F.sort_array(F.collect_list(
                  F.struct("start", "rank", "kind", "end", "clear", "covered"))).alias("spans")))
