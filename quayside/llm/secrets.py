@@ -4,12 +4,12 @@ Clear finds are reported always: values assigned to names like ``password``,
 cloud access identifiers, and long hexadecimal keys. Weak ones mean little
 alone: user or client names, web addresses, opaque strings, short assigned
 values. They are joined by interval, and reported only where complementary
-parts stand within ``SCOPE`` characters of each other: a name or an opaque
+parts have at most ``SCOPE`` characters between them: a name or an opaque
 string beside its counterpart, an address beside both a name and a secret.
 
 Positions are code points, ends exclusive. Everything runs as Spark expressions:
-matches become rows, positions running sums, and the interval join a window
-over a range of positions, so its work grows with the matches, not their pairs.
+matches become rows, positions running sums, and the interval join running ends
+and starts of the spans around each, so its work grows with the matches, not their pairs.
 """
 
 from __future__ import annotations
@@ -73,9 +73,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
              .where("m.wanted").select("row", (F.col("end") - F.col("m.size")).alias("start"), "end", F.col("m.clear").alias("clear"),
                      F.when((F.col("m.kind") == "assign") & ~F.col("m.clear"), "short").otherwise(F.col("m.kind"))
                      .alias("kind")))
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
     rank = F.array_position(F.array(*map(F.lit, [*KINDS, "short"])), F.col("kind"))
     before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("rank", rank)
     # A long user name looks opaque too, but is no secret beside itself.
     in_name = (F.col("kind") == "opaque") & F.coalesce(
@@ -83,7 +83,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     parts = parts.withColumn("in_name", in_name)
     is_name = F.col("kind").isin("access", "client") | F.col("in_name")
     is_secret = F.col("kind").isin("assign", "short", "hex", "opaque") & ~F.col("in_name")
-    linked = (parts.withColumns({"name_near": F.max(is_name).over(near), "secret_near": F.max(is_secret).over(near)})
+
+    def near(wanted: Column) -> Column:
+        """Whether such a span ends at most ``SCOPE`` before this one starts, or starts so soon after its end."""
+        return (F.coalesce(F.max(F.when(wanted, F.col("end"))).over(before) >= F.col("start") - SCOPE, F.lit(False))
+                | F.coalesce(F.min(F.when(wanted, F.col("start"))).over(after) <= F.col("end") + SCOPE, F.lit(False)))
+
+    linked = (parts.withColumns({"name_near": near(is_name), "secret_near": near(is_secret)})
               .where(F.col("clear") | (is_name & F.col("secret_near")) | (is_secret & F.col("name_near"))
                      | (F.col("name_near") & F.col("secret_near"))))
     spans = (linked.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0).cast("long")))
