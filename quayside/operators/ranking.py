@@ -15,6 +15,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
     partitions, a table of one row per partition) is added back. The sorted
     frame is checkpointed to the shared checkpoint folder so both passes see
     the same partitioning. ``order`` must be a total order (break ties by key).
+    Numbers are ``bigint``.
     """
     from quayside.session import checkpoint_root
     checkpoint_root(df.sparkSession)
@@ -30,7 +31,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     # one row per partition: a bounded broadcast
     out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1).cast("int")) \
+    return out.withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1) \
         .drop("_pid", "_mono", "_pos", "_off")
 
 
@@ -66,7 +67,7 @@ def rank_within(df: DataFrame, group: str, order: list[Column], name: str) -> Da
     numbered = global_row_number(df, [F.col(group).asc_nulls_first(), *order], "_g")
     firsts = numbered.groupBy(group).agg(F.min("_g").alias("_first"))
     j = numbered.join(firsts, numbered[group].eqNullSafe(firsts[group]), "left").drop(firsts[group])
-    return j.withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int")).drop("_g", "_first")
+    return j.withColumn(name, F.col("_g") - F.col("_first") + 1).drop("_g", "_first")
 
 
 def top_k_with_ties(df: DataFrame, partition_cols: list[str], order: list[Column], k: int,

@@ -74,7 +74,8 @@ def product_ranking(sales: DataFrame, skus: DataFrame, stat_day: str = DEFAULT_S
     ranked = rank_within(ranked, "category_id", order, "category_sales_rank")
     return ranked.select("shop_id", "product_id", "category_id", "category_name", "total_sales_amount",
                          "total_sales_volume", "total_pay_buyer", "total_visitor", "pay_conversion_rate",
-                         "sales_rank", "category_sales_rank")
+                         F.col("sales_rank").cast("int").alias("sales_rank"),
+                         F.col("category_sales_rank").cast("int").alias("category_sales_rank"))
 
 
 def price_strength_overview(price: DataFrame, stat_day: str = DEFAULT_STAT_DAY,
