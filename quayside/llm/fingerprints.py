@@ -30,7 +30,8 @@ FIRST_LEVEL = 2
 _rng = np.random.default_rng(20240307)
 _PLACE = _rng.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLOT = _rng.integers(1, 1 << 63, SLOTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_ONE = np.uint64(1)
+PART = 1 << 19
+"""Bytes of text parsed at once, unless one text has more: the arrays then stay in the processor's cache."""
 
 
 def _groups(x: np.ndarray, begins: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,16 +61,16 @@ def coin_tossing(x: np.ndarray, texts: np.ndarray) -> np.ndarray:
         left = np.empty_like(x)
         left[1:] = x[:-1]
         left[texts] = ~x[texts]
-        lowest = x ^ left
-        number = np.bitwise_count((lowest & (~lowest + _ONE)) - _ONE).astype(np.uint64)
-        x = number * np.uint64(2) + (x >> number & _ONE)
+        left ^= x
+        number = np.bitwise_count(~left & (left - x.dtype.type(1)))
+        x = (x >> number.astype(x.dtype) & x.dtype.type(1)).astype(np.uint8) + 2 * number
     return x
 
 
 def parse(x: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The next level's phrases: their names, and where those of each text start. No text is empty."""
     x, texts = _merge_repeats(x, texts)
-    label = coin_tossing(x, texts).astype(np.int8)
+    label = coin_tossing(x, texts)
     left, right = np.roll(label, 1), np.roll(label, -1)
     right[np.append(texts[1:], len(x)) - 1] = 6
     begins = (label < left) & (label < right)
@@ -79,7 +80,7 @@ def parse(x: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def phrase_names(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Names of the phrases that count, with the number of their text. No text may be empty."""
-    x = mix(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64))
+    x = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
     at = np.cumsum([0, *map(len, texts[:-1])])
     own, level, names, owners = np.arange(len(texts)), 0, [], []
     while len(own):
@@ -112,11 +113,13 @@ def fingerprint_all(texts: list[str | None]) -> list[str]:
         order = np.lexsort((names, owners))
         names, owners = names[order], owners[order]
         starts = np.searchsorted(owners, np.arange(len(filled)))
-        names = names + _times_before(names, owners) * _PLACE[1]
+        names = mix(names + _times_before(names, owners) * _PLACE[1])
         least = np.empty((len(filled), SLOTS), np.uint8)
+        hashes = np.empty_like(names)
         for slot, factor in enumerate(_SLOT):
-            # The low bits of an odd multiple mix badly, so the byte is taken after another mixing.
-            least[:, slot] = mix(np.minimum.reduceat(mix(names * factor), starts)).astype(np.uint8)
+            np.multiply(names, factor, out=hashes)
+            # The least hashes have hardly any high bits, so their byte is taken after mixing.
+            least[:, slot] = mix(np.minimum.reduceat(hashes, starts)).astype(np.uint8)
         for i, row in zip(filled, least):
             out[i] = row.tobytes().hex()
     return out
@@ -133,7 +136,7 @@ def fingerprint_texts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, next(iter(columns))):
+            for part in slices(batch, next(iter(columns)), PART):
                 found = [pa.array(fingerprint_all(part.column(c).to_pylist()), pa.string()) for c in columns]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *found], names=[*kept, *columns.values()])
 
