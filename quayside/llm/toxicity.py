@@ -1,14 +1,15 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are built from labelled texts, one of what toxic
-texts say much more often than others, one of ordinary vocabulary. Each word of
-a text is a window of its own. A window that the toxic dictionary
-compresses better than the ordinary one counts against the text; how many such
-windows, and how clear ones, make it toxic is calibrated on the labelled texts.
-
-Words are compressed in a form in which only equal beginnings match, at two bytes
-a letter. So short words save as clearly as long ones, and chance likenesses
-inside of words save nothing.
+zstandard trains two dictionaries on labelled texts: one of ordinary language, and
+one that puts before it what toxic texts add. A text is cut into windows of twelve
+words, and each is compressed with both. What the toxic dictionary saves shows how
+much of the window toxic texts have said before. How many such windows, and how
+clear ones, make a text toxic is calibrated on labelled texts that the dictionaries
+have not seen.
+
+Before compression each letter is written as a byte that depends on its word up to
+there. So only equal beginnings of words match, not syllables that any two words of
+a language may share.
 """
 
 from __future__ import annotations
@@ -27,116 +28,122 @@ from quayside.llm.labelled import in_fold, training_sample
 from quayside.session import ship_package
 
 TRAINING_ROWS = 8_000
-DICTIONARY_BYTES = 8_192
-CACHED_WINDOWS = 500_000
-"""Windows whose result a process remembers; those met in training are sent along with the classifier."""
-_WORD = re.compile(rb"\S+")
-_MARKS = b".,!?;:*#$%&|<>\"'()"
-_FILLER = b" the"
-"""Surrounds what is compressed: zstandard stores blocks that shrink too little as they are, and then nothing would count."""
+WINDOW_WORDS = 12
+ORDINARY_BYTES, TOXIC_BYTES = 112_640, 2_600
+"""Sizes of the trained dictionaries. Toxic texts are mostly ordinary language too, so what they add is short."""
+SEVERAL = 5
+"""Toxic texts that must share a word before the dictionary can learn from it; rarer ones are mostly chance."""
+FOLDS = 5
+_FORMS = 200_000
+"""Words whose compressible form a process remembers."""
+_WORD = re.compile(rb"[^\s.,!?;:*#$%&|<>\"'()]+")
+_SETTINGS = {"compression_level": 9, "strategy": zstandard.STRATEGY_BTLAZY2, "min_match": 4, "window_log": 19, "hash_log": 17,
+             "chain_log": 18, "search_log": 5, "target_length": 64, "write_content_size": False, "write_dict_id": False}
+"""A strategy that finds the longest match, so that a window's length doesn't depend on chance."""
 
 
-def _plain(text: str) -> list[bytes]:
-    """Lower-cased words without the marks around them."""
-    return [w for x in _WORD.findall(text.lower().encode("utf-8", "replace")) if (w := x.strip(_MARKS))]
+def _words(text: str | None) -> list[bytes]:
+    return _WORD.findall((text or "").lower().encode("utf-8", "replace"))
 
 
-def _by_beginnings(words: bytes) -> bytes:
-    """Each letter as two bytes that depend on all letters of the word up to it."""
-    form, state = bytearray(), 0
-    for letter in words:
-        state = 0 if letter == 32 else zlib.crc32(bytes((letter,)), state)
-        form += b" " if letter == 32 else (state >> 16).to_bytes(2, "big")
-    return bytes(form)
+class _Forms(dict):
+    """Words with each letter as a byte that depends on all letters up to it."""
 
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _FORMS:
+            self.clear()
+        state, form = 0, bytearray()
+        for letter in word:
+            state = zlib.crc32(bytes((letter,)), state)
+            form.append(state >> 8 & 0xFF)
+        self[word] = bytes(form)
+        return self[word]
 
-def dictionaries(sample: list[tuple[str, int]]) -> tuple[bytes, bytes]:
-    """Dictionary contents for toxic and for ordinary text; the most frequent words come last, where they are cheapest."""
-    seen = (Counter(), Counter())
-    texts = [1, 1]
-    for text, toxic in sample:
-        seen[toxic].update(set(_plain(text)))
-        texts[toxic] += 1
-    ordinary, toxic = seen
 
-    def odds(word: bytes) -> float:
-        return np.log((toxic[word] + 0.5) / texts[1]) - np.log((ordinary[word] + 0.5) / texts[0])
+_form = _Forms().__getitem__
 
-    peculiar = sorted((w for w in toxic if toxic[w] >= 5 and odds(w) > 2.5), key=lambda w: (toxic[w], w))
-    common = sorted((w for w in ordinary if odds(w) < 1), key=lambda w: (ordinary[w], w))[-3000:]
-    return tuple((b" " + b" ".join(words) + b" ")[-DICTIONARY_BYTES:] for words in (peculiar, common))
 
+def _joined(words) -> bytes:
+    return b" " + b" ".join(map(_form, words)) + b" "
 
-class _Savings(dict):
-    """Bytes that the toxic dictionary saves over the ordinary one, by window; computed when first asked for."""
 
-    def __init__(self, ordinary, toxic, known=()):
-        super().__init__(known)
-        self._ordinary, self._toxic = ordinary, toxic
+def _trained(samples: list[bytes], size: int, **settings) -> bytes:
+    """What zstandard's trainer takes from the samples; all of them if they are too few for it."""
+    try:
+        return zstandard.train_dictionary(size, samples, level=3, d=8, **settings).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)[-size:]
 
-    def __missing__(self, window: bytes) -> int:
-        if len(self) >= CACHED_WINDOWS:
-            self.clear()
-        framed = _FILLER * 8 + _by_beginnings(b" " + window + b" ") + _FILLER
-        saved = self[window] = len(self._ordinary(framed)) - len(self._toxic(framed))
-        return saved
+
+def dictionaries(sample: list[tuple[str, int]]) -> tuple[bytes, bytes]:
+    """Contents of the dictionaries for ordinary and for toxic text."""
+    ordinary = [_words(text) for text, toxic in sample if not toxic]
+    known = {word for text in ordinary for word in text}
+    # Each word once a text, or a single text that repeats itself would fill the dictionary.
+    added = [set(_words(text)) - known for text, toxic in sample if toxic]
+    texts = Counter(word for words in added for word in words)
+    added = [sorted(word for word in words if texts[word] >= SEVERAL) for words in added]
+    common = _trained([_joined(text) for text in ordinary], ORDINARY_BYTES, k=64)
+    return common, _trained([_joined(words) for words in added if words], TOXIC_BYTES, k=40) + common
 
 
 class CompressionClassifier:
     """Scores texts by the bytes that the toxic dictionary saves over the ordinary one."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes):
-        self.contents = toxic, ordinary
-        self.curve = np.zeros(0)
-        self._open()
-
-    def _open(self, known=()) -> None:
-        settings = zstandard.ZstdCompressionParameters(
-            compression_level=19, strategy=zstandard.STRATEGY_BTOPT, min_match=3, window_log=15, hash_log=14,
-            chain_log=15, search_log=5, target_length=64, write_content_size=False, write_dict_id=False)
-        toxic, ordinary = (
+    def __init__(self, ordinary: bytes, toxic: bytes, curve: np.ndarray | None = None):
+        self.contents, self.curve = (ordinary, toxic), curve
+        settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
+        self._ordinary, self._toxic = (
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
-                _by_beginnings(content) + _FILLER * 3, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for content in self.contents)
-        self._saved = _Savings(ordinary, toxic, known)
-
-    def __getstate__(self):
-        return self.contents, self.curve, dict(self._saved)
+                content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for content in self.contents)
 
-    def __setstate__(self, state):
-        self.contents, self.curve, known = state
-        self._open(known)
+    def __reduce__(self):
+        return CompressionClassifier, (*self.contents, self.curve)
 
     def features(self, text: str | None) -> np.ndarray:
-        """Windows by bytes saved, as counts and as shares, and the most saved by any."""
-        saved = np.array([*map(self._saved.__getitem__, _plain(text or ""))] or [0])
-        counts = np.log1p(np.bincount(np.clip(saved, 0, 12), minlength=13)[2:])
+        """How many windows save at least 1, 2, ... 12 bytes, as counts and as shares, and the most that any saves."""
+        words = _words(text)
+        # A rest of less than half a window joins the one before.
+        starts = range(0, max(1, len(words) - WINDOW_WORDS // 2), WINDOW_WORDS)
+        windows = [_joined(words[i:i + WINDOW_WORDS if i != starts[-1] else None]) for i in starts]
+        saved = np.array([len(self._ordinary(w)) - len(self._toxic(w)) for w in windows])
+        counts = np.log1p((np.clip(saved, 0, 12)[:, None] >= np.arange(1, 13)).sum(axis=0))
         return np.concatenate([counts, counts - np.log1p(len(saved)), [saved.max()]])
 
-    def calibrate(self, sample: list[tuple[str, int]]) -> None:
-        """Fit the logistic curve from features to a probability (Newton steps with a small penalty)."""
-        x = np.array([self.features(t) for t, _ in sample])
-        y = np.array([label for _, label in sample], dtype=float)
-        middle, scale = x.mean(0), x.std(0) + 1e-6
-        z = np.c_[np.ones(len(x)), (x - middle) / scale]
-        b, penalty = np.zeros(z.shape[1]), 1e-3 * len(x)
-        for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(z @ b, -30, 30)))
-            slope = (z * (p * (1 - p))[:, None]).T @ z + penalty * np.eye(len(b))
-            b += np.linalg.solve(slope, z.T @ (y - p) - penalty * b)
-        self.curve = np.concatenate([[b[0] - (b[1:] * middle / scale).sum()], b[1:] / scale])
-
     def score(self, text: str | None) -> float:
-        if not len(self.curve):
+        if self.curve is None:
             return 0.0
         return float(1 / (1 + np.exp(-np.clip(self.curve[0] + self.features(text) @ self.curve[1:], -30, 30))))
 
 
+def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The logistic curve from features to a probability, fitted by Newton steps with a small penalty."""
+    middle, scale = x.mean(0), x.std(0) + 1e-6
+    z = np.c_[np.ones(len(x)), (x - middle) / scale]
+    b, penalty = np.zeros(z.shape[1]), 3e-3 * len(x)
+    for _ in range(40):
+        p = 1 / (1 + np.exp(-np.clip(z @ b, -30, 30)))
+        slope = (z * (p * (1 - p))[:, None]).T @ z + penalty * np.eye(len(b))
+        b += np.linalg.solve(slope, z.T @ (y - p) - penalty * b)
+    return np.concatenate([[b[0] - (b[1:] * middle / scale).sum()], b[1:] / scale])
+
+
 def train(sample: list[tuple[str, int]]) -> CompressionClassifier:
-    """A classifier from labelled texts. Without texts of both kinds it finds nothing toxic."""
-    model = CompressionClassifier(*dictionaries(sample))
-    if len({label for _, label in sample}) == 2:
-        model.calibrate(sample)
-    return model
+    """A classifier from labelled texts. Without several texts of both kinds it finds nothing toxic.
+
+    Texts are calibrated with dictionaries trained on the other folds, as those
+    that hold a text itself would compress it better than any new one.
+    """
+    kinds = [[s for s in sample if s[1] == toxic] for toxic in (0, 1)]
+    if min(map(len, kinds)) < FOLDS:
+        return CompressionClassifier(b"", b"")
+    seen, toxic = [], []
+    for fold in range(FOLDS):
+        held = [s for kind in kinds for s in kind[fold::FOLDS]]
+        model = CompressionClassifier(*dictionaries([s for kind in kinds for i, s in enumerate(kind) if i % FOLDS != fold]))
+        seen += [model.features(text) for text, _ in held]
+        toxic += [label for _, label in held]
+    return CompressionClassifier(*dictionaries(sample), _curve(np.array(seen), np.array(toxic, dtype=float)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -144,7 +151,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     Keeps the columns of ``docs`` and adds ``toxicity`` (0 to 1), replacing a
     column of that name. Null and empty texts get the score of a text without
-    suspicious windows. An empty table of labels gives 0 throughout.
+    suspicious windows. An empty table of labels gives 0 throughout. Repeated
+    rows are scored alike.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(train(training_sample(docs, labels, "toxic", rows)))
@@ -160,8 +168,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """``docs`` without the texts that score ``limit`` or more."""
-    return score_toxicity(docs, labels).where(F.col("toxicity") < limit).select(*docs.columns)
+    """``docs`` without the texts that score ``limit`` or more; all columns stay as they are.
+
+    Null and empty texts stay, and so do repeated rows of kept texts. A column
+    named ``toxicity`` is not read.
+    """
+    scored = score_toxicity(docs.withColumn("_own", F.struct(*docs.columns)).select("_own", "text"), labels)
+    return scored.where(F.col("toxicity") < limit).select("_own.*")
 
 
 def document_toxicity(spark, base: str) -> DataFrame:
