@@ -35,7 +35,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def weigh(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Each remaining document gets the rate at which a training run should use it."""
+    """Each remaining document gets the rate at which a training run should use it; its text and other columns stay."""
     labels = spark.read.parquet(f"{base}/labels.parquet")
     return mixing.mix_to_weights(docs, mixing.quality_domains(labels), mixing.QUALITY_WEIGHTS)
 

@@ -80,9 +80,13 @@ def find_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, percent
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a test item."""
+    """``docs`` without those that hold a test item; all columns stay as they are.
+
+    Null and empty texts stay, as do repeated rows of kept texts. Without items nothing goes.
+    """
     found = stored(find_contaminated(docs, items).select("doc_key").distinct(), "contaminated")
-    return docs.join(sent_if_small(found), _key() == F.col("doc_key"), "left_anti")
+    own = docs.select(F.struct(*docs.columns).alias("own"), _key().alias("doc_key"))
+    return own.join(sent_if_small(found), "doc_key", "left_anti").select("own.*")
 
 
 def benchmark_leaks(spark, base: str) -> DataFrame:

@@ -108,7 +108,8 @@ def identify_language(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING
         for batch in batches:
             langs, scores = [], []
             for text in batch.column("text"):
-                vector = profiles.profile(text.as_py() or "") if names else None
+                text = text.as_py() or ""
+                vector = profiles.profile(text) if names and any(map(str.isalpha, text)) else None
                 if vector is None:
                     langs.append("und")
                     scores.append(0.0)

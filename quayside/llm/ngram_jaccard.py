@@ -143,19 +143,26 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the smallest id.
 
-    Texts without words and rows without an id stay. Repeated rows of one id and text leave one.
+    Rows are told apart by id and text, so a unique text stays even if its id has
+    other texts too. Texts without words and rows without an id stay. Repeated rows
+    of one id and text leave one. Columns stay as they are, whatever their names.
     """
-    groups = stored(similarity_components(docs, width, percent), "document-groups")
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar-documents")
-    kept = docs.join(sent_if_small(others), "doc_id", "left_anti")
-    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-                      .select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept.select(*docs.columns)
-    again = sent_if_small(repeated)
-    return (kept.join(again, "doc_id", "left_anti").select(*docs.columns)
-            .unionByName(kept.join(again, "doc_id", "left_semi").select(*docs.columns)
-                         .dropDuplicates(["doc_id", "text"])))
+    own = docs.select(F.struct(*docs.columns).alias("own"), F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    groups = stored(similarity_components(own.select(F.col("row_key").alias("doc_id"), "text"), width, percent)
+                    .where("n_shingles > 0").groupBy(F.col("doc_id").alias("row_key"))
+                    .agg(F.min("component_id").alias("group"), F.count("*").alias("times")), "document-groups")
+    named = groups.join(own.where("doc_id is not null").select("row_key", "doc_id").distinct(), "row_key")
+    named = stored(named, "named-groups")
+    first = named.groupBy("group").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    # What a group loses is known by row; a row that is repeated word for word loses all but one.
+    others = stored(named.join(first, "group").where("row_key <> first.row_key").select("row_key"), "similar-documents")
+    kept = own.join(sent_if_small(others), "row_key", "left_anti")
+    repeated = stored(named.where("times > 1").select("row_key"), "repeated-rows")
+    if not repeated.isEmpty():
+        again = sent_if_small(repeated)
+        kept = kept.join(again, "row_key", "left_anti").unionByName(
+            kept.join(again, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select("own.*")
 
 
 def _scan(width: int):

@@ -101,22 +101,26 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every find in ``text`` replaced by a mask, and ``n_chars``, if there, corrected."""
-    found = (find_secrets(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("id_"), "text_key", "spans")
-             .dropDuplicates(["id_", "text_key"]))
+    """``docs`` with every find in ``text`` replaced by a mask, and ``n_chars``, if there, corrected.
+
+    All rows stay, repeated ones too; null and empty texts have no finds. Other
+    columns stay as they are, whatever their names.
+    """
+    found = (find_secrets(docs.select("doc_id", "text")).where(F.size("spans") > 0).select("doc_id", "text_key", "spans")
+             .withColumnRenamed("doc_id", "id_").dropDuplicates(["id_", "text_key"]))
     found = sent_if_small(stored(found, "secret-spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("id_")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("text_key"))
+    own = docs.select(F.struct(*docs.columns).alias("own"))
+    text = F.col("own.text")
+    same = F.col("own.doc_id").eqNullSafe(F.col("id_")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_key"))
     pieces = F.transform("spans", lambda s: F.when(s.start >= s.covered, F.concat(
-        F.col("text").substr(s.covered.cast("int") + 1, (s.start - s.covered).cast("int")), F.lit(MASK)))
+        text.substr(s.covered.cast("int") + 1, (s.start - s.covered).cast("int")), F.lit(MASK)))
         .otherwise(F.lit("")))
     last = F.array_max(F.transform("spans", lambda s: s.end)).cast("int")
-    masked = F.concat(F.array_join(pieces, ""), F.col("text").substr(last + 1, F.length("text")))
-    joined = docs.join(found, same, "left")
-    joined = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars"))
-                                   .otherwise(F.length("text").cast("long")))
-    return joined.select(*docs.columns)
+    masked = F.concat(F.array_join(pieces, ""), text.substr(last + 1, F.length(text)))
+    joined = own.join(found, same, "left").withColumn("masked", F.when(F.col("spans").isNull(), text).otherwise(masked))
+    changed = {"text": F.col("masked"), "n_chars": F.when(F.col("spans").isNull(), F.col("own.n_chars"))
+               .otherwise(F.length("masked")).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return joined.select(*[changed.get(c, F.col("own")[c]).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark, base: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
 zstandard trains two dictionaries on labelled texts: one of ordinary language, and
-one that puts before it what toxic texts add. A text is cut into windows of twelve
+one that puts before it what toxic texts add. A text is cut into windows of sixteen
 words, and each is compressed with both. What the toxic dictionary saves shows how
 much of the window toxic texts have said before. How many such windows, and how
 clear ones, make a text toxic is calibrated on labelled texts that the dictionaries
@@ -28,17 +28,17 @@ from quayside.llm.labelled import in_fold, training_sample
 from quayside.session import ship_package
 
 TRAINING_ROWS = 8_000
-WINDOW_WORDS = 12
+WINDOW_WORDS = 16
 ORDINARY_BYTES, TOXIC_BYTES = 112_640, 2_600
 """Sizes of the trained dictionaries. Toxic texts are mostly ordinary language too, so what they add is short."""
 SEVERAL = 5
 """Toxic texts that must share a word before the dictionary can learn from it; rarer ones are mostly chance."""
-FOLDS = 5
+FOLDS = 3
 _FORMS = 200_000
 """Words whose compressible form a process remembers."""
 _WORD = re.compile(rb"[^\s.,!?;:*#$%&|<>\"'()]+")
 _SETTINGS = {"compression_level": 9, "strategy": zstandard.STRATEGY_BTLAZY2, "min_match": 4, "window_log": 19, "hash_log": 17,
-             "chain_log": 18, "search_log": 5, "target_length": 64, "write_content_size": False, "write_dict_id": False}
+             "chain_log": 18, "search_log": 3, "target_length": 64, "write_content_size": False, "write_dict_id": False}
 """A strategy that finds the longest match, so that a window's length doesn't depend on chance."""
 
 
@@ -75,15 +75,15 @@ def _trained(samples: list[bytes], size: int, **settings) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def dictionaries(sample: list[tuple[str, int]]) -> tuple[bytes, bytes]:
-    """Contents of the dictionaries for ordinary and for toxic text."""
-    ordinary = [_words(text) for text, toxic in sample if not toxic]
-    known = {word for text in ordinary for word in text}
+def dictionaries(sample: list[tuple[list[bytes], int]]) -> tuple[bytes, bytes]:
+    """Contents of the dictionaries for ordinary and for toxic text, from the words of labelled texts."""
+    ordinary = [words for words, toxic in sample if not toxic]
+    known = set().union(*ordinary)
     # Each word once a text, or a single text that repeats itself would fill the dictionary.
-    added = [set(_words(text)) - known for text, toxic in sample if toxic]
+    added = [set(words) - known for words, toxic in sample if toxic]
     texts = Counter(word for words in added for word in words)
     added = [sorted(word for word in words if texts[word] >= SEVERAL) for words in added]
-    common = _trained([_joined(text) for text in ordinary], ORDINARY_BYTES, k=64)
+    common = _trained([_joined(words) for words in ordinary], ORDINARY_BYTES, k=64)
     return common, _trained([_joined(words) for words in added if words], TOXIC_BYTES, k=40) + common
 
 
@@ -100,9 +100,8 @@ class CompressionClassifier:
     def __reduce__(self):
         return CompressionClassifier, (*self.contents, self.curve)
 
-    def features(self, text: str | None) -> np.ndarray:
+    def features(self, words: list[bytes]) -> np.ndarray:
         """How many windows save at least 1, 2, ... 12 bytes, as counts and as shares, and the most that any saves."""
-        words = _words(text)
         # A rest of less than half a window joins the one before.
         starts = range(0, max(1, len(words) - WINDOW_WORDS // 2), WINDOW_WORDS)
         windows = [_joined(words[i:i + WINDOW_WORDS if i != starts[-1] else None]) for i in starts]
@@ -113,7 +112,7 @@ class CompressionClassifier:
     def score(self, text: str | None) -> float:
         if self.curve is None:
             return 0.0
-        return float(1 / (1 + np.exp(-np.clip(self.curve[0] + self.features(text) @ self.curve[1:], -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.curve[0] + self.features(_words(text)) @ self.curve[1:], -30, 30))))
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -134,16 +133,16 @@ def train(sample: list[tuple[str, int]]) -> CompressionClassifier:
     Texts are calibrated with dictionaries trained on the other folds, as those
     that hold a text itself would compress it better than any new one.
     """
-    kinds = [[s for s in sample if s[1] == toxic] for toxic in (0, 1)]
+    kinds = [[(_words(text), toxic) for text, toxic in sample if toxic == wanted] for wanted in (0, 1)]
     if min(map(len, kinds)) < FOLDS:
         return CompressionClassifier(b"", b"")
     seen, toxic = [], []
     for fold in range(FOLDS):
         held = [s for kind in kinds for s in kind[fold::FOLDS]]
         model = CompressionClassifier(*dictionaries([s for kind in kinds for i, s in enumerate(kind) if i % FOLDS != fold]))
-        seen += [model.features(text) for text, _ in held]
+        seen += [model.features(words) for words, _ in held]
         toxic += [label for _, label in held]
-    return CompressionClassifier(*dictionaries(sample), _curve(np.array(seen), np.array(toxic, dtype=float)))
+    return CompressionClassifier(*dictionaries(kinds[0] + kinds[1]), _curve(np.array(seen), np.array(toxic, dtype=float)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -173,8 +172,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFr
     Null and empty texts stay, and so do repeated rows of kept texts. A column
     named ``toxicity`` is not read.
     """
-    scored = score_toxicity(docs.withColumn("_own", F.struct(*docs.columns)).select("_own", "text"), labels)
-    return scored.where(F.col("toxicity") < limit).select("_own.*")
+    scored = score_toxicity(docs.select(F.struct(*docs.columns).alias("own"), "doc_id", "text"), labels)
+    return scored.where(F.col("toxicity") < limit).select("own.*")
 
 
 def document_toxicity(spark, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from quayside.llm.quality_classifier import document_quality, score_quality
 from quayside.llm.quality_rules import judge_quality
 from quayside.llm.toxicity import document_toxicity, score_toxicity, train
 
-ODD = [(1, None), (2, ""), (3, "123 !!"), (None, "the cat and the dog"), (4, "word " * 5000), (4, "word " * 5000)]
+ODD = [(1, None), (2, ""), (3, "123 ½ ² !!"), (None, "the cat and the dog"), (4, "word " * 5000), (4, "word " * 5000)]
 
 
 def odd_docs(spark):
