@@ -310,13 +310,31 @@ def route_facts(feed: Feed) -> DataFrame:
                     F.col("ts_ms").alias("ts"))
 
 
+def table_resets(rule_changes: DataFrame) -> DataFrame:
+    """``sink_table`` and ``reset_ms``: when a rule last dropped the table, or dropped it and created it anew.
+
+    Deleting a rule drops its table, and so does changing it; a rule that names
+    another table from then on drops the old one. No older row remains in it.
+    """
+    old, new = (F.col(image)["sink_table"] for image in ("before", "after"))
+    named = F.when(F.col("op") == "d", F.array(old)).when(F.col("op") == "u", F.array_distinct(F.array(F.coalesce(old, new), new)))
+    return (rule_changes.select(F.explode(named).alias("sink_table"), "ts_ms").where("sink_table is not null")
+            .groupBy("sink_table").agg(F.max("ts_ms").alias("reset_ms")))
+
+
+def since_reset(rows: DataFrame, resets: DataFrame) -> DataFrame:
+    """Sink rows of changes since their table's last reset."""
+    return rows.join(resets, "sink_table", "left").where("reset_ms is null or ts_ms >= reset_ms").drop("reset_ms")
+
+
 def dimension_sync(feed: Feed) -> DataFrame:
     """Final content of the dimension sink tables under the changing rules."""
     rules = _rules_at(feed, "table_process_dim")
     ch = feed.all.where(F.col("db") == "shop")
     j = ch.join(rules, (ch["table_name"] == rules["source_table"]) & _rule_applies(F.col("ts_ms")))
     image = F.coalesce(F.col("after"), F.col("before"))
-    j = j.withColumn("row_key", F.md5(image[F.col("sink_row_key")]))
+    j = since_reset(j.withColumn("row_key", F.md5(image[F.col("sink_row_key")])),
+                    table_resets(feed.changes("shop", "table_process_dim")))
     last = j.groupBy("sink_table", "row_key").agg(F.max_by(
         F.struct("op", _keep_columns(F.col("after"), F.col("sink_columns")).alias("columns")),
         F.struct("ts_ms", "msg_offset")).alias("w"))

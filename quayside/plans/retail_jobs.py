@@ -19,7 +19,7 @@ from quayside.plans import retail_reports as reports
 from quayside.plans import retail_summaries as sums
 from quayside.plans.common import DEFAULT_RUN_DAY, feed_of
 from quayside.sources.app_logs import log_records
-from quayside.sources.cdc import Feed, any_row_key
+from quayside.sources.cdc import HAS_STATE, Feed, any_row_key
 
 
 def daily_dimension_tables(spark: SparkSession, feed: Feed, day) -> dict[str, DataFrame]:
@@ -123,11 +123,11 @@ def cdc_daily_landing(feed: Feed, day) -> DataFrame:
 
     One aggregation over the whole feed grouped by (db, table, row key): a
     repeated delivery has the same time and image, so it cannot change the
-    winner; changes timed after D are excluded before grouping.
+    winner; changes timed after D are excluded before grouping. A change without
+    an image or without a key tells nothing about a row.
     """
-    f = feed.all.where(F.col("ts_ms") < F.lit(day_end_ms(day)))
-    keys = any_row_key()
-    win = (f.withColumn("row_key", keys).groupBy("db", "table_name", "row_key")
+    f = feed.all.where(HAS_STATE).where(F.col("ts_ms") < F.lit(day_end_ms(day)))
+    win = (f.withColumn("row_key", any_row_key()).where("row_key is not null").groupBy("db", "table_name", "row_key")
            .agg(F.max_by(F.struct("op", "after", "ts_ms"), F.struct("ts_ms", "msg_offset")).alias("w")))
     return win.where(F.col("w.op") != "d").select(
         "db", "table_name", "row_key", F.col("w.after").alias("image"), F.col("w.ts_ms").alias("last_ts_ms"),

@@ -13,7 +13,8 @@ be delivered after the changes they govern. Each micro-batch therefore
 
 Sink rows are one keyed table (sink table, md5 of the configured row-key
 column) holding only the configured columns; the latest change per key by
-(time, offset) wins and deletes leave tombstones. Each batch writes version
+(time, offset) wins and deletes leave tombstones. Dropping or changing a rule
+empties its sink table: rows of changes before that never return. Each batch writes version
 ``sinks/v=<id>`` from version ``id-1``, so a replayed batch rewrites the same
 output and a restart from the checkpoint neither loses nor repeats work.
 """
@@ -23,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.plans.realtime_cdc import since_reset, table_resets
 from quayside.sources import storage
 from quayside.streaming.keyed_tables import land_feed, latest_version, live, run_feed_stream
 
@@ -64,7 +66,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         .where(F.col("db") == "shop")
     new_rules = b.where(F.col("table_name") == RULE_TABLE).select(
         "msg_offset", "op", F.coalesce(F.col("after")["source_table"], F.col("before")["source_table"]).alias("rule_key"),
-        "after", "ts_ms")
+        "before", "after", "ts_ms")
     data = b.where(F.col("table_name") != RULE_TABLE).select("msg_offset", "op", "before", "after", "ts_ms", "table_name")
     rule_log = _log(spark, f"{out_dir}/rules", batch_id, new_rules)
     change_log = _log(spark, f"{out_dir}/changes", batch_id, data)
@@ -79,7 +81,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             .unionByName(route(data.where(~F.col("table_name").isin(*touched)), rules))
     else:
         rows = route(data, rules)
-    merged = prev.unionByName(rows)
+    merged = since_reset(prev.unionByName(rows), table_resets(rule_log))
     win = merged.groupBy("sink_table", "row_key").agg(
         F.max_by(F.struct("source_table", "columns", "ts_ms", "msg_offset", "_deleted"),
                  F.struct("ts_ms", "msg_offset")).alias("w"))
