@@ -274,6 +274,17 @@ def moderate_comments(feed: Feed, day=DEFAULT_RUN_DAY) -> DataFrame:
     return moderate(rows.checkpoint(), feed.shop("sensitive_words", day).select("word", "level"))
 
 
+def comment_ban_list(moderated: DataFrame) -> DataFrame:
+    """Users with at least one comment of grade P0: how many, with which words and when, and how many of grade P1."""
+    def of(grade: str, value: Column) -> Column:
+        return F.when(F.col("violation_grade") == grade, value)
+
+    return moderated.where("user_id is not null").groupBy(as_long("user_id").alias("user_id")).agg(
+        F.count(of("P0", F.lit(1))).alias("violations"), F.count(of("P1", F.lit(1))).alias("warnings"),
+        F.array_sort(F.collect_set(of("P0", F.col("violation_msg")))).alias("violation_words"),
+        F.min(of("P0", F.col("ts_ms"))).alias("first_ts"), F.max(of("P0", F.col("ts_ms"))).alias("last_ts")).where("violations > 0")
+
+
 def comment_dedup_bloom(feed: Feed) -> DataFrame:
     """Passing (order_id, ts_ms) keys of the comment stream.
 
@@ -498,3 +509,7 @@ select cast(after['id'] as bigint) id, cast(after['user_id'] as bigint) user_id,
   epoch_ms(cast(after['create_time'] as bigint)) create_time, ts_ms ts
 from named where appraise_name is not null
 """
+
+
+def comment_ban_list_from(spark, base):
+    return comment_ban_list(moderate_comments(feed_of(spark, base)))
