@@ -119,6 +119,18 @@ def fit_rates(docs: DataFrame, targets: list[float]) -> Column:
         moves.append([float(x) for x in step * miss / scale])
 
 
+def _fitted(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], list[Column]]:
+    """Text statistics with domain probabilities, the function that adds these, and the resulting columns."""
+    statistics = stored(text_statistics(docs, "doc_id"), "text-statistics")
+    names, judge = learn_domains(statistics, labelled)
+    known = stored(judge(statistics), "domain-probabilities")
+    words = known.agg(F.sum("n_tokens")).first()[0] or 0
+    total = sum(weights.values())
+    rate = fit_rates(known, [words * weights.get(n, 0.0) / total for n in names]) if names else F.lit(1.0)
+    domains = F.map_from_arrays(F.array(*map(F.lit, names)).cast("array<string>"), "p")
+    return known, judge, [F.col("n_tokens"), domains.alias("domains"), rate.alias("rate")]
+
+
 def mix_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
     """How often to use each document: the columns of ``docs`` with ``n_tokens``, ``domains`` (probabilities) and ``rate``.
 
@@ -131,17 +143,10 @@ def mix_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
     rate is 1 and ``domains`` is empty. Columns of ``docs`` with the new names are replaced.
     """
     added = ("n_tokens", "domains", "rate")
-    statistics = stored(text_statistics(docs, "doc_id"), "text-statistics")
-    names, judge = learn_domains(statistics, labelled)
-    known = stored(judge(statistics), "domain-probabilities")
-    words = known.agg(F.sum("n_tokens")).first()[0] or 0
-    total = sum(weights.values())
-    rate = fit_rates(known, [words * weights.get(n, 0.0) / total for n in names]) if names else F.lit(1.0)
+    _, judge, found = _fitted(docs, labelled, weights)
     # A rate depends on nothing but the text. Judging it again is cheaper than joining whole texts with their rates.
     own = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("own"), "text")
-    return judge(text_statistics(own, "own")).select(
-        "own.*", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, names)).cast("array<string>"), "p").alias("domains"),
-        rate.alias("rate"))
+    return judge(text_statistics(own, "own")).select("own.*", *found)
 
 
 QUALITY_WEIGHTS = {"prose": 0.95, "noise": 0.05}
@@ -155,5 +160,6 @@ def quality_domains(labels: DataFrame) -> DataFrame:
 
 def document_rates(spark, base: str) -> DataFrame:
     """Rates that make the corpus 95 % prose and 5 % noise."""
-    return mix_to_weights(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"),
-                          quality_domains(spark.read.parquet(f"{base}/labels.parquet")), QUALITY_WEIGHTS).drop("text")
+    known, _, found = _fitted(spark.read.parquet(f"{base}/documents.parquet"),
+                              quality_domains(spark.read.parquet(f"{base}/labels.parquet")), QUALITY_WEIGHTS)
+    return known.select("doc_id", *found)
