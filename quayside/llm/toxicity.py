@@ -14,7 +14,6 @@ a language may share.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 
@@ -36,14 +35,15 @@ SEVERAL = 5
 FOLDS = 3
 _FORMS = 200_000
 """Words whose compressible form a process remembers."""
-_WORD = re.compile(rb"[^\s.,!?;:*#$%&|<>\"'()]+")
+_MARKS = b".,!?;:*#$%&|<>\"'()"
+_BLANKED = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 _SETTINGS = {"compression_level": 9, "strategy": zstandard.STRATEGY_BTLAZY2, "min_match": 4, "window_log": 19, "hash_log": 17,
              "chain_log": 18, "search_log": 3, "target_length": 64, "write_content_size": False, "write_dict_id": False}
 """A strategy that finds the longest match, so that a window's length doesn't depend on chance."""
 
 
 def _words(text: str | None) -> list[bytes]:
-    return _WORD.findall((text or "").lower().encode("utf-8", "replace"))
+    return (text or "").lower().encode("utf-8", "replace").translate(_BLANKED).split()
 
 
 class _Forms(dict):
