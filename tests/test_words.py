@@ -1,6 +1,7 @@
 """Dictionary words in texts: searching, splitting and moderation. All texts are made up for the tests."""
 
 from quayside.functions.keywords import segment
+from quayside.operators import word_search
 from quayside.operators.ranking import exact_percentiles
 from quayside.operators.word_search import words_in_texts
 from quayside.plans.realtime_cdc import moderate
@@ -14,6 +15,17 @@ def test_words_are_found_in_order_whatever_their_length(spark):
     assert words_in_texts(texts, "id", "text", words.limit(0)).count() == 0
 
 
+def test_pieces_of_texts_are_never_broadcast(spark, monkeypatch):
+    texts = spark.range(3).selectExpr("id", "concat('text w', id, 'z') as text")
+    words = spark.range(5_000).selectExpr("concat('w', id, 'z') as word")
+    for limit, join in ((word_search.SENT_CHARS, "BroadcastHashJoin"), (10, "SortMergeJoin")):
+        monkeypatch.setattr(word_search, "SENT_CHARS", limit)
+        found = words_in_texts(texts, "id", "text", words)
+        assert {r.id: r.words for r in found.collect()} == {i: [f"w{i}z"] for i in range(3)}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert join in plan and "BuildLeft" not in plan
+
+
 def test_segmentation_prefers_long_dictionary_words():
     assert segment("红色手机壳 Big_Case", ["手机", "手机壳"]) == ["红", "色", "手机壳", "big", "case"]
     assert segment("手机 Big_Case", ["手机"], as_written=True) == ["手机", "Big_Case"]
