@@ -40,6 +40,15 @@ def test_moderation_with_a_long_word_table(spark):
     assert got == {1: (1, "P0", "w10z"), 2: (0, "P1", "w7z, w3z"), 3: (0, "", ""), 4: (0, "", ""), 5: (0, "", "")}
 
 
+def test_moderation_sends_no_comments_to_the_executors(spark):
+    words = spark.range(3_000).selectExpr("concat('w', id, 'z') as word", "'P1' as level")
+    comments = spark.range(40).selectExpr("id", "concat('see w', id, 'z') as msg")
+    graded = moderate(comments, words)
+    assert {r.id: r.violation_msg for r in graded.collect()} == {i: f"w{i}z" for i in range(40)}
+    plan = graded._jdf.queryExecution().executedPlan().toString()
+    assert "BuildLeft" not in plan
+
+
 def test_exact_percentiles(spark):
     values = spark.createDataFrame([(4.0,), (1.0,), (None,), (3.0,), (3.0,)], "v double")
     assert exact_percentiles(values, "v", [0.0, 0.5, 0.75, 1.0]) == [1.0, 3.0, 3.25, 4.0]
