@@ -133,7 +133,10 @@ def train(sample: list[tuple[str, int]]) -> CompressionClassifier:
     Texts are calibrated with dictionaries trained on the other folds, as those
     that hold a text itself would compress it better than any new one.
     """
-    kinds = [[(_words(text), toxic) for text, toxic in sample if toxic == wanted] for wanted in (0, 1)]
+    # Equal words are one object: most of a sample's memory would be their copies.
+    same: dict[bytes, bytes] = {}
+    kinds = [[([same.setdefault(w, w) for w in _words(text)], toxic) for text, toxic in sample if toxic == wanted]
+             for wanted in (0, 1)]
     if min(map(len, kinds)) < FOLDS:
         return CompressionClassifier(b"", b"")
     seen, toxic = [], []
