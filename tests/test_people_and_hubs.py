@@ -9,7 +9,8 @@ from quayside.operators.components import connected_components
 from quayside.plans.common import feed_of
 from quayside.plans.hub_backlog import hub_backlog
 from quayside.plans.identities import one_id
-from quayside.plans.recommendations import purchases, sku_recommendations
+from quayside.plans import recommendations
+from quayside.plans.recommendations import purchases, recommend, sku_recommendations
 from quayside.sources.cdc import Feed
 
 CHANGE = ("msg_offset long, op string, before map<string,string>, after map<string,string>, source map<string,string>, ts_ms long, "
@@ -70,3 +71,24 @@ def test_backlog_by_hour(spark):
     assert len(got) == 48 and got[1, 4] == (0, 0, 1, 1) and got[1, 5] == (1, 0, 2, 2) and got[1, 6] == (0, 0, 2, 1)
     assert got[1, 7] == (0, 1, 1, 1) and all(got[2, h] == (0, 0, 0, 0) for h in range(24))
     assert hub_backlog(feed).where("org_id = 1 and hour = 8").select(F.date_format("oldest_inbound", "dd HH")).first()[0] == "28 19"
+
+
+def test_recommendations_are_the_same_in_small_blocks(spark, monkeypatch):
+    """Made-up purchases; the sums for each customer and SKU never reach a shuffle."""
+    bought = spark.range(600).selectExpr("id % 40 as user_id", "(id * id + id div 40) % 31 as sku_id").distinct()
+    whole = {tuple(r) for r in recommend(bought, 3).collect()}
+    basket, buyers = {}, {}
+    for r in bought.collect():
+        basket.setdefault(r.user_id, set()).add(r.sku_id)
+        buyers.setdefault(r.sku_id, set()).add(r.user_id)
+    want = set()
+    for user, own in basket.items():
+        scores = {b: round(sum(len(buyers[a] & buyers[b]) / (len(buyers[a]) * len(buyers[b])) ** 0.5 for a in own), 6)
+                  for b in buyers if b not in own}
+        best = sorted((-s, b) for b, s in scores.items() if s > 0)[:3]
+        want |= {(user, b, n, -s) for n, (s, b) in enumerate(best, 1)}
+    assert whole == want and want
+    for name, size in (("PURCHASES", 100), ("SIMILARITIES", 150), ("CELLS", 50)):
+        monkeypatch.setattr(recommendations, name, size)
+    assert {tuple(r) for r in recommend(bought, 3).collect()} == want
+    assert recommend(bought.limit(0)).count() == 0
