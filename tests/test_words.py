@@ -26,6 +26,14 @@ def test_pieces_of_texts_are_never_broadcast(spark, monkeypatch):
         assert join in plan and "BuildLeft" not in plan
 
 
+def test_many_short_words_are_not_sent_through_the_driver(spark):
+    words = spark.range(60_000).selectExpr("hex(id) as word", "'P1' as level")
+    graded = moderate(spark.createDataFrame([(1, "see EA5F"), (2, "xyz")], "id long, msg string"), words)
+    assert {r.id: r.violation_msg for r in graded.collect()} == {1: "E, EA, EA5, EA5F, A, A5, A5F, 5, 5F, F", 2: ""}
+    plan = graded._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [word" in plan
+
+
 def test_segmentation_prefers_long_dictionary_words():
     assert segment("红色手机壳 Big_Case", ["手机", "手机壳"]) == ["红", "色", "手机壳", "big", "case"]
     assert segment("手机 Big_Case", ["手机"], as_written=True) == ["手机", "Big_Case"]
