@@ -104,14 +104,11 @@ def sink_table_names(spark: SparkSession, out_dir: str) -> list[str]:
 
 
 def dimension_sync_stream(spark: SparkSession, base: str, work_dir: str, landings: int = 4) -> DataFrame:
-    """Land the feed in delivery order, sync the first half, stop, land the rest and
-    restart from the checkpoint; return the final sink tables."""
+    """Land the feed in delivery order, and after each landing restart the sync from its
+    checkpoint; return the final sink tables."""
     source, out, ckpt = f"{work_dir}/source", f"{work_dir}/out", f"{work_dir}/checkpoint"
-    half = landings // 2 - 1
-    land_feed(spark, base, source, landings, last=half)
-    run_feed_stream(spark, source, ckpt, lambda df, bid: process_batch(df, bid, out))
-    land_feed(spark, base, source, landings, first=half + 1)
-    run_feed_stream(spark, source, ckpt, lambda df, bid: process_batch(df, bid, out))
+    for _ in land_feed(spark, base, source, landings):
+        run_feed_stream(spark, source, ckpt, lambda df, bid: process_batch(df, bid, out))
     return final_tables(spark, out)
 
 

@@ -26,12 +26,10 @@ def log_file_ingest(spark: SparkSession, base: str, work_dir: str, landings: int
     """Land the log lines as JSON-lines files in several drops by arrival time, with
     a run after each drop and a restart between them; return the ingested lines."""
     from quayside.sources.tables import read_table
-    from quayside.streaming.landing import arrival_cuts, land_ranges
+    from quayside.streaming.landing import landings as landed
     lines = read_table(spark, base, "app_log_lines").select("recv_ms", "line")
-    cuts = arrival_cuts(lines, "recv_ms", landings)
     landing, sink, ckpt = f"{work_dir}/landing", f"{work_dir}/sink", f"{work_dir}/checkpoint"
-    for i in range(len(cuts) + 1):
-        land_ranges(lines, "recv_ms", cuts, landing, fmt="json", first=i, last=i, one_file=False)
+    for _ in landed(lines, "recv_ms", landings, landing, fmt="json"):
         ingest_new_files(spark, landing, sink, ckpt)
     # a final run with nothing new reads nothing again
     ingest_new_files(spark, landing, sink, ckpt)

@@ -162,3 +162,12 @@ def test_latest_per_key(spark):
     df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (2, 1, "c"), (2, 1, "d")], "k int, t int, v string")
     got = {r.k: r.v for r in latest_per_key(df, ["k"], [F.col("t"), F.col("v")]).collect()}
     assert got == {1: "b", 2: "d"}
+
+
+def test_landings_are_written_in_parallel_and_in_order(spark, tmp_path):
+    from quayside.streaming.landing import landings
+    seen = []
+    for _ in landings(spark.range(0, 8_000, 1, 4).repartition(4), "id", 2, str(tmp_path / "in")):
+        landed = spark.read.parquet(str(tmp_path / "in"))
+        seen.append((landed.count(), landed.agg(F.max("id")).first()[0] + 1, len(landed.inputFiles()) >= 4))
+    assert len(seen) == 2 and all(rows == upto and parallel for rows, upto, parallel in seen) and seen[-1][0] == 8_000
