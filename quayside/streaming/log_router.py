@@ -55,17 +55,14 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     state = known.unionByName(fresh)
     state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
     state = spark.read.parquet(f"{state_dir}/v={batch_id}")
-    items = routed(events, state)
-    for route in ROUTES:
-        items.where(F.col("route") == route).select("payload").write.mode("overwrite") \
-            .parquet(f"{out_dir}/route={route}/batch={batch_id}")
+    # One write for all routes, so that lines are parsed and repaired once; it replaces this batch's folders only.
+    (routed(events, state).select("payload", "route", F.lit(batch_id).alias("batch")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("route", "batch").parquet(out_dir))
 
 
-def start_router(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 files_per_batch: int = 1):
-    """Start the router over the files in ``source_dir``; processes what is there, then stops."""
-    stream = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir).where(F.col("line").isNotNull()))
+def start_router(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str):
+    """Start the router over the new files in ``source_dir``; processes them as one batch, then stops."""
+    stream = spark.readStream.schema(LINE_SCHEMA).parquet(source_dir).where(F.col("line").isNotNull())
     return (stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir))
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
@@ -81,18 +78,14 @@ def route_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def log_stream_router(spark: SparkSession, base: str, work_dir: str, landings: int = 4) -> DataFrame:
-    """Land the lines in recv_ms order, run the router over the first half, stop,
-    land the rest and restart from the checkpoint; return rows per route."""
+    """Land the lines in recv_ms order, and after each landing restart the router from its
+    checkpoint; return rows per route."""
     from quayside.sources.tables import read_table
-    from quayside.streaming.landing import arrival_cuts, land_ranges
+    from quayside.streaming.landing import landings as landed
     lines = read_table(spark, base, "app_log_lines").select("recv_ms", "line")
-    cuts = arrival_cuts(lines, "recv_ms", landings)
     source, out, ckpt = f"{work_dir}/source", f"{work_dir}/out", f"{work_dir}/checkpoint"
-    half = max(len(cuts) // 2, 0)
-    land_ranges(lines, "recv_ms", cuts, source, last=half)
-    start_router(spark, source, out, ckpt).awaitTermination()
-    land_ranges(lines, "recv_ms", cuts, source, first=half + 1)
-    start_router(spark, source, out, ckpt).awaitTermination()
+    for _ in landed(lines, "recv_ms", landings, source):
+        start_router(spark, source, out, ckpt).awaitTermination()
     return route_counts(spark, out)
 
 
