@@ -1,6 +1,7 @@
 """The whole retail warehouse for a range of days, each layer reading what the one below wrote.
 
-Only dimensions and facts touch the change feed and the behaviour log. Summaries
+Only dimensions and facts touch the change feed and the behaviour log, which are read
+once and set apart by source table and by day for all that follows. Summaries
 read the day partitions of dimensions and facts, reports those of all three, so
 a report over 30 days costs 30 small partitions instead of 30 days of changes.
 
@@ -22,7 +23,7 @@ from quayside.plans.retail_facts import order_lines
 from quayside.plans.retail_jobs import daily_dimension_tables, daily_fact_tables
 from quayside.session import scratch_dir
 from quayside.sources import storage
-from quayside.sources.app_logs import log_records
+from quayside.sources.app_logs import log_records, page_records_by_day
 from quayside.sources.cdc import Feed
 
 LOOK_BACK = 30
@@ -75,8 +76,8 @@ class Warehouse:
 def _write_earlier_days(tables: Warehouse, feed: Feed, records: DataFrame, first) -> None:
     """Summaries of the days before ``first`` that results from ``first`` on look back to."""
     start, end = shift_day(first, 1 - LOOK_BACK), shift_day(first, -1)
-    lines = order_lines(feed, start, end)
-    per_sku = sums.user_sku_order_days(feed, start, end)
+    lines = order_lines(feed, start, end).persist()
+    per_sku = sums.orders_by_user_and_sku(lines)
     attributes = sums.sku_attributes_on(feed, per_sku.where(F.col("sku_id").isNotNull()), end)
     per_sku = per_sku.join(attributes, ["sku_id", "ds"], "left").select(
         "user_id", "sku_id", *sums.SKU_ATTRS, *[f"{m}_1d" for m in sums.ORDER_MEASURES], "ds")
@@ -84,6 +85,7 @@ def _write_earlier_days(tables: Warehouse, feed: Feed, records: DataFrame, first
     tables.write_missing("user_order_1d", sums.orders_by_user(lines), start, end)
     tables.write_missing("session_page_view_1d", sums.session_page_views(records, start, end), start, end)
     tables.write_missing("user_login_td", sums.user_login_td(records, end), end, end)
+    lines.unpersist()
 
 
 def summaries_of(tables: Warehouse, day) -> dict[str, DataFrame]:
@@ -146,7 +148,9 @@ def retail_backfill(spark: SparkSession, base: str, out_dir: str, first, last) -
     A rerun of a day replaces that day's partitions and no other's. An empty
     result leaves its table untouched; a failed write stops the run.
     """
-    feed, records, tables = feed_of(spark, base), log_records(spark, base), Warehouse(spark, out_dir)
+    tables, inputs_dir = Warehouse(spark, out_dir), scratch_dir(spark, "retail-inputs")
+    feed = feed_of(spark, base).by_table("shop", f"{inputs_dir}/changes")
+    records = page_records_by_day(log_records(spark, base), last, f"{inputs_dir}/pages")
     _write_earlier_days(tables, feed, records, first)
     counts = []
     day = parse_day(first)

@@ -24,8 +24,8 @@ def _as_of_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return left.join(right, cond, how).drop(right[right_key]).drop("_start", "_end")
 
 
-def _versions(feed: Feed, table: str, last_day, cols: dict[str, str]) -> DataFrame:
-    v = feed.day_versions("shop", table, last_day)
+def _versions(feed: Feed, table: str, first_day, last_day, cols: dict[str, str]) -> DataFrame:
+    v = feed.versions_between("shop", table, first_day, last_day)
     return v.select(*[F.col(src).alias(dst) for src, dst in cols.items()],
                     F.col("start_day").alias("_start"), F.col("end_day").alias("_end"))
 
@@ -35,10 +35,12 @@ def order_lines(feed: Feed, first_day, last_day) -> DataFrame:
     lines = feed.event_rows("shop", "order_detail", biz_day_of_ms(F.col("create_time")), first_day, last_day)
     lines = lines.select("id", "order_id", "sku_id", "sku_num", "order_price", "create_time", "split_total_amount",
                          "split_activity_amount", "split_coupon_amount", "ds")
-    orders = _versions(feed, "order_info", last_day, {"id": "o_id", "user_id": "user_id", "province_id": "province_id"})
-    acts = _versions(feed, "order_detail_activity", last_day,
+    orders = _versions(feed, "order_info", first_day, last_day,
+                       {"id": "o_id", "user_id": "user_id", "province_id": "province_id"})
+    acts = _versions(feed, "order_detail_activity", first_day, last_day,
                      {"order_detail_id": "a_detail", "activity_id": "activity_id", "activity_rule_id": "activity_rule_id"})
-    cps = _versions(feed, "order_detail_coupon", last_day, {"order_detail_id": "c_detail", "coupon_id": "coupon_id"})
+    cps = _versions(feed, "order_detail_coupon", first_day, last_day,
+                    {"order_detail_id": "c_detail", "coupon_id": "coupon_id"})
     j = _as_of_join(lines, orders, "order_id", "o_id")
     j = _as_of_join(j, acts, "id", "a_detail")
     j = _as_of_join(j, cps, "id", "c_detail")

@@ -70,7 +70,7 @@ def _order_aggs(suffix: str):
 
 
 def sku_orders_by_user(lines: DataFrame, sku: DataFrame) -> DataFrame:
-    agg = lines.groupBy("user_id", "sku_id", "ds").agg(*_order_aggs("1d"))
+    agg = orders_by_user_and_sku(lines)
     j = agg.join(sku.select(F.col("id").alias("sku_id"), *SKU_ATTRS, "ds"), ["sku_id", "ds"], "left")
     return j.select("user_id", "sku_id", *SKU_ATTRS, *[f"{m}_1d" for m in ORDER_MEASURES], "ds")
 
@@ -81,7 +81,10 @@ def user_sku_order_1d(feed: Feed, day) -> DataFrame:
 
 def user_sku_order_days(feed: Feed, first_day, last_day) -> DataFrame:
     """``user_sku_order_1d`` of every day in the range (without attributes)."""
-    lines = facts.order_lines(feed, first_day, last_day)
+    return orders_by_user_and_sku(facts.order_lines(feed, first_day, last_day))
+
+
+def orders_by_user_and_sku(lines: DataFrame) -> DataFrame:
     return lines.groupBy("user_id", "sku_id", "ds").agg(*_order_aggs("1d"))
 
 

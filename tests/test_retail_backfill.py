@@ -3,6 +3,7 @@
 import pytest
 
 from quayside.plans import retail_backfill as backfill
+from quayside.plans import retail_facts as facts
 from quayside.plans import retail_jobs as jobs
 from quayside.plans.common import feed_of
 from quayside.sources.app_logs import log_records
@@ -29,3 +30,16 @@ def test_partitions_equal_the_direct_results(spark, small_dir, warehouse):
             written = spark.read.parquet(f"{out}/{name}").where(f"ds = date'{DAY}'").select(*df.columns)
             assert sorted(map(str, written.collect())) == sorted(map(str, rows)), name
     feed.unpin()
+
+
+def test_changes_set_apart_by_table_give_the_same_facts(spark, sf_dir, tmp_path):
+    feed = feed_of(spark, sf_dir)
+    apart = feed.by_table("shop", str(tmp_path / "changes"))
+    one = apart.all.where("table_name = 'cart_info'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(table_name" in one
+    apart.pin(DAY)
+    for fact in (facts.fact_order_detail, facts.fact_cart_add, facts.fact_coupon_used, facts.fact_favor_add):
+        want = sorted(map(str, fact(feed, DAY).collect()))
+        assert want and sorted(map(str, fact(apart, DAY).collect())) == want, fact.__name__
+        assert "InMemoryTableScan" in fact(apart, DAY)._jdf.queryExecution().toString(), fact.__name__
+    apart.unpin()
