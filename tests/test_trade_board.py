@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from quayside.plans import realtime_cdc as rt
 from quayside.plans.common import feed_of
 from quayside.streaming.bucket_table import BucketTable
 from quayside.streaming.trade_board import FACTS, trade_board, trade_board_stream
@@ -20,6 +21,15 @@ def test_running_job_equals_batch_form(spark, small_dir, tmp_path):
     assert rows(job.result()) == rows(trade_board(feed)) and job.result().count() > 0
 
 
+def test_facts_of_lines_at_hand_equal_those_that_derive_them(spark, sf_dir):
+    feed = feed_of(spark, sf_dir)
+    lines = rt.order_detail_fact(feed).persist()
+    for fact in (rt.order_cancel_fact, rt.pay_success_fact):
+        want = rows(fact(feed))
+        assert want and rows(fact(feed, lines=lines)) == want, fact.__name__
+    lines.unpersist()
+
+
 def test_a_batch_rewrites_only_its_buckets_and_can_be_replayed(spark, tmp_path):
     table = BucketTable(spark, str(tmp_path), "k long, v string, at long", ["k"], buckets=4)
     first = spark.range(40).select(F.col("id").alias("k"), F.lit("a").alias("v"), F.lit(5).cast("long").alias("at"))
